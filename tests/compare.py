@@ -49,3 +49,14 @@ def assert_matches_sql(spark_df, con, sql, ordered=False):
     assert len(got) == len(want), (len(got), len(want))
     for a, b in zip(got, want):
         assert a == b, (a, b)
+
+
+def explain_text(df, mode="formatted"):
+    """The plan text that ``DataFrame.explain`` prints."""
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode)
+    return buf.getvalue()
