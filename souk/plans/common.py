@@ -57,3 +57,27 @@ def at_least_one(c: str) -> F.Column:
 def ratio(num: F.Column, den: F.Column) -> F.Column:
     """num / den as a double, NULL when den is 0 or NULL."""
     return F.try_divide(num.cast("double"), den.cast("double"))
+
+
+def parsed_time_sql(c: str) -> str:
+    """DuckDB counterpart of :func:`souk.functions.times.parse_ts`, for reference SQL."""
+    return (
+        rf"(CASE WHEN regexp_full_match({c}, '\d{{4}}-\d{{2}}-\d{{2}} \d{{2}}:\d{{2}}:\d{{2}}') "
+        rf"THEN try_strptime({c}, '%Y-%m-%d %H:%M:%S') END)"
+    )
+
+
+def json_kind_sql(c: str) -> str:
+    """DuckDB counterpart of :func:`souk.functions.json.json_kind`, for reference SQL."""
+    return (
+        f"(CASE WHEN {c} IS NULL THEN NULL WHEN NOT json_valid({c}) THEN 'invalid' "
+        f"ELSE CASE json_type({c}::JSON) WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' "
+        f"WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null' "
+        f"ELSE 'number' END END)"
+    )
+
+
+def reasons_sql(pairs: list[tuple[str, str]]) -> str:
+    """DuckDB list of rule names whose SQL condition is true, sorted and distinct."""
+    items = ", ".join(f"CASE WHEN COALESCE({cond}, FALSE) THEN '{name}' END" for name, cond in pairs)
+    return f"list_sort(list_distinct(list_filter([{items}], lambda x: x IS NOT NULL)))"

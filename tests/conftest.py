@@ -45,9 +45,24 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def duck(data_dir):
+def odd_dir() -> str:
+    """Small copies of the tables with NULLs, repeated rows and repeated keys."""
+    return str(_data_root() / "odd")
+
+
+def duck_over(folder: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in ALL_TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con
+
+
+@pytest.fixture(scope="session")
+def duck(data_dir):
+    return duck_over(data_dir)
+
+
+@pytest.fixture(scope="session")
+def duck_odd(odd_dir):
+    return duck_over(odd_dir)
