@@ -84,11 +84,13 @@ def _segment(total: str, orders: str) -> F.Column:
     )
 
 
-def customer_segments(t: dict[str, DataFrame], fanout: bool = True) -> DataFrame:
+def customer_segments(t: dict[str, DataFrame], fanout: bool = True, with_review_count: bool = False) -> DataFrame:
     """One row per customer: orders, payment total, first and last order, mean score, segment.
 
     With ``fanout`` an order's payments count once per review row and its
-    scores once per payment row, as in the source view definition.
+    scores once per payment row, as in the source view definition. With
+    ``with_review_count`` a ``review_count`` column adds the review rows of the
+    customer's orders, each counted once.
     """
     o = _orders_with_children(t)
     if fanout:
@@ -104,7 +106,9 @@ def customer_segments(t: dict[str, DataFrame], fanout: bool = True) -> DataFrame
         F.max("purchased_at").alias("last_order_at"),
         F.sum(score_sum).alias("score_sum"),
         F.sum(score_n).alias("score_n"),
+        F.sum("review_rows").alias("review_rows"),
     )
+    extra = [F.coalesce("review_rows", F.lit(0)).cast("bigint").alias("review_count")] if with_review_count else []
     return (
         t["customers"]
         .select("customer_id", "customer_unique_id", "customer_state")
@@ -118,6 +122,7 @@ def customer_segments(t: dict[str, DataFrame], fanout: bool = True) -> DataFrame
             "first_order_at",
             "last_order_at",
             ratio(F.col("score_sum"), F.col("score_n")).alias("avg_review_score"),
+            *extra,
         )
         .withColumn("customer_segment", _segment("total_payment_value", "orders_count"))
     )
