@@ -8,8 +8,20 @@ prune columns and push filters into the scan.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DecimalType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 # Declared layout of every raw table, in stored column order.
 RAW_SCHEMAS: dict[str, str] = {
@@ -70,8 +82,27 @@ MODEL_TABLES = [
 ALL_TABLES = MODEL_TABLES + ["order_changes"]
 
 
+def _type_of(text: str) -> DataType:
+    text = text.strip()
+    simple = {"string": StringType(), "int": IntegerType(), "bigint": LongType(), "timestamp_ntz": TimestampNTZType()}
+    if text in simple:
+        return simple[text]
+    found = re.fullmatch(r"decimal\((\d+),(\d+)\)", text)
+    if found:
+        return DecimalType(int(found.group(1)), int(found.group(2)))
+    found = re.fullmatch(r"array<(.+)>", text)
+    if found:
+        return ArrayType(_type_of(found.group(1)))
+    raise ValueError(f"unsupported column type {text!r}")
+
+
 def schema_of(name: str) -> StructType:
-    return StructType.fromDDL(RAW_SCHEMAS[name])
+    """The declared schema of a raw table (built without a running session)."""
+    fields = []
+    for part in re.split(r",\s*(?![^()<>]*[)>])", RAW_SCHEMAS[name]):
+        col, type_text = part.strip().split(" ", 1)
+        fields.append(StructField(col, _type_of(type_text), True))
+    return StructType(fields)
 
 
 def table_path(base_path: str, name: str) -> str:
