@@ -130,7 +130,10 @@ def write_orders_by_month(
     )
     periods = [r.period for r in staged.select("period").distinct().collect()]
     written = spark.read.parquet(target).where(F.col("period").isin(periods))
-    return written.groupBy("period").agg(F.count(F.lit(1)).alias("orders"))
+    # One row per written period (bounded by the grain and bounds), taken now so the
+    # report stays valid after later rewrites replace these files.
+    report = written.groupBy("period").agg(F.count(F.lit(1)).alias("orders")).collect()
+    return spark.createDataFrame([tuple(r) for r in report], "period string, orders bigint")
 
 
 def read_orders_in_period(spark: SparkSession, path: str, start: datetime, end: datetime) -> DataFrame:
