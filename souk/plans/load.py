@@ -44,16 +44,19 @@ def _tag_simple(df: DataFrame, table: str, extra: list[tuple[str, F.Column]] = (
     return df.withColumn("reject_reasons", reasons(checks))
 
 
-def _with_keys(spark: SparkSession, root: str, table: str, df: DataFrame) -> DataFrame:
-    """Attach the table's stable surrogate key to accepted rows, extending the persisted key table."""
+def _with_keys(spark: SparkSession, root: str, table: str, accepted: DataFrame, versions: dict[str, str]) -> DataFrame:
+    """Attach the table's stable surrogate key to accepted rows, extending the persisted key table.
+
+    The extended key table is written as a new version and added to ``versions``,
+    so it becomes current in the same commit as the loaded table.
+    """
     nk = composite_key([F.col(c) for c in model.NATURAL_KEYS[table]])
     sk = SURROGATE[table]
-    accepted = df.where(F.size("reject_reasons") == 0).withColumn("_nk", nk)
+    accepted = accepted.withColumn("_nk", nk)
     existing = storage.read_current(spark, root, f"keys_{table}")
     keys = assign_surrogate_keys(accepted, "_nk", sk, existing)
-    version = storage.write_version(keys, root, f"keys_{table}")
-    storage.commit(spark, root, {f"keys_{table}": version})
-    keys = spark.read.parquet(storage.version_path(root, f"keys_{table}", version))
+    versions[f"keys_{table}"] = storage.write_version(keys, root, f"keys_{table}")
+    keys = spark.read.parquet(storage.version_path(root, f"keys_{table}", versions[f"keys_{table}"]))
     return accepted.join(keys, "_nk").drop("_nk")
 
 
@@ -72,9 +75,20 @@ def _resolve(child: DataFrame, fk: str, parent: DataFrame, parent_key: str, sk:
     return out
 
 
-def load_model(spark: SparkSession, t: dict[str, DataFrame], as_of: datetime | None = None) -> dict[str, DataFrame]:
-    """Conform, key and resolve the nine tables; return the loaded tables and their quarantines."""
-    root = storage.storage_root(spark)
+def load_model(
+    spark: SparkSession, t: dict[str, DataFrame], as_of: datetime | None = None, root: str | None = None
+) -> dict[str, str]:
+    """Conform, key and resolve the nine tables, writing each loaded table and its quarantine.
+
+    Tables load parents first. Each table's tagged and resolved rows are
+    checkpointed once, so its loaded rows, its quarantine and its keys come
+    from one computation, and children resolve against the parents' written
+    files instead of recomputing them. Every version is written uncommitted;
+    the returned ``name -> version`` map is made current in one commit by
+    the caller (see :func:`souk.sources.storage.commit_and_read`).
+    """
+    root = root or storage.storage_root(spark)
+    storage.checkpoint_dir(spark)
     stamp = F.lit(run_time(as_of)).cast("timestamp")
     tagged = {
         "category_translation": _tag_simple(t["category_translation"], "category_translation"),
@@ -91,13 +105,17 @@ def load_model(spark: SparkSession, t: dict[str, DataFrame], as_of: datetime | N
         "order_payments": C.tag_order_payments(t),
         "order_reviews": C.tag_order_reviews(t),
     }
+    versions: dict[str, str] = {}
     loaded: dict[str, DataFrame] = {}
-    quarantine: dict[str, DataFrame] = {}
 
     def finish(name: str, df: DataFrame) -> None:
-        quarantine[f"{name}_quarantine"] = df.where(F.size("reject_reasons") > 0)
-        keyed = _with_keys(spark, root, name, df)
-        loaded[name] = keyed.drop("reject_reasons").withColumn("created_at", stamp).withColumn("updated_at", stamp)
+        staged = df.checkpoint(eager=True)
+        versions[f"{name}_quarantine"] = storage.write_version(
+            staged.where(F.size("reject_reasons") > 0), root, f"{name}_quarantine")
+        keyed = _with_keys(spark, root, name, staged.where(F.size("reject_reasons") == 0), versions)
+        table = keyed.drop("reject_reasons").withColumn("created_at", stamp).withColumn("updated_at", stamp)
+        versions[name] = storage.write_version(table, root, name)
+        loaded[name] = spark.read.parquet(storage.version_path(root, name, versions[name]))
 
     finish("category_translation", tagged["category_translation"])
     finish("customers", tagged["customers"])
@@ -115,15 +133,16 @@ def load_model(spark: SparkSession, t: dict[str, DataFrame], as_of: datetime | N
     for name in ["order_payments", "order_reviews"]:
         child = _resolve(tagged[name], "order_id", loaded["shop_orders"], "order_id", "order_sk", True)
         finish(name, child.withColumnRenamed("order_id_sk", "order_sk"))
-    loaded["geolocation_clean"] = consolidate_geolocation(t["geolocation"]).withColumn("created_at", stamp).withColumn(
-        "updated_at", stamp)
-    return {**loaded, **quarantine}
+    geo = consolidate_geolocation(t["geolocation"]).withColumn("created_at", stamp).withColumn("updated_at", stamp)
+    versions["geolocation_clean"] = storage.write_version(geo, root, "geolocation_clean")
+    return versions
 
 
 def load_marketplace_model(spark: SparkSession, base_path: str, as_of: datetime | None = None) -> DataFrame:
     """Load the nine raw tables into the keyed model and report accepted and rejected rows per table."""
     t = read_tables(spark, base_path, MODEL_TABLES)
-    written = storage.publish_together(spark, load_model(spark, t, as_of))
+    root = storage.storage_root(spark)
+    written = storage.commit_and_read(spark, root, load_model(spark, t, as_of, root))
     parts = []
     for name in MODEL_TABLES:
         target = "geolocation_clean" if name == "geolocation" else name

@@ -140,5 +140,10 @@ def publish_together(
     """Write new versions of several tables and make them current in one commit."""
     root = root or storage_root(spark)
     versions = {name: write_version(df, root, name) for name, df in tables.items()}
+    return commit_and_read(spark, root, versions)
+
+
+def commit_and_read(spark: SparkSession, root: str, versions: dict[str, str]) -> dict[str, DataFrame]:
+    """Make already written versions current in one commit and return them read back."""
     commit(spark, root, versions)
     return {name: spark.read.parquet(version_path(root, name, v)) for name, v in versions.items()}
