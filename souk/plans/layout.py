@@ -114,6 +114,10 @@ def write_orders_by_month(
     """Write orders into purchase-period partitions and report rows per written partition.
 
     Dynamic partition overwrite replaces only the periods this input carries.
+    Rows are range-partitioned on (period, order_id): a period's rows stay in
+    a few adjacent tasks, so each period gets few files, while a period too
+    big for one task (a peak month, or the default partition) is split over
+    several.
     """
     if grain not in ("month", "year"):
         raise ValueError("grain must be 'month' or 'year'")
@@ -122,7 +126,7 @@ def write_orders_by_month(
     target = path or f"{storage.storage_root(spark)}/orders_by_{grain}"
     staged = orders.withColumn("period", period)
     (
-        staged.repartition("period")
+        staged.repartitionByRange("period", "order_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("period")
