@@ -31,19 +31,57 @@ KEY_COLUMNS: list[tuple[str, str]] = [
 ]
 
 
-def column_profile(spark: SparkSession, base_path: str) -> DataFrame:
-    """Stored type and non-null count of every column of the ten tables."""
-    t = read_tables(spark, base_path, ALL_TABLES)
-    types = spark.createDataFrame(
+def column_counts(t: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, column_name, rows, non_null) for every column: one scan per table."""
+    parts = []
+    for name in ALL_TABLES:
+        df = t[name]
+        agg = df.agg(F.count(F.lit(1)).alias("_rows"), *[F.count(F.col(c)).alias(c) for c in df.columns])
+        parts.append(
+            agg.select(
+                F.col("_rows"),
+                F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("non_null")) for c in df.columns])).alias("m"),
+            ).select(F.lit(name).alias("table_name"), "m.column_name", F.col("_rows").alias("rows"), "m.non_null")
+        )
+    return union_all(parts)
+
+
+def _column_types(spark: SparkSession, t: dict[str, DataFrame]) -> DataFrame:
+    return spark.createDataFrame(
         [row for name in ALL_TABLES for row in P.column_types(t[name], name)],
         "table_name string, column_name string, data_type string",
     )
-    counts = union_all([P.non_null_counts(t[name], name) for name in ALL_TABLES])
-    return types.join(counts, ["table_name", "column_name"]).select(
+
+
+def _column_profile_of(spark: SparkSession, t: dict[str, DataFrame], counts: DataFrame) -> DataFrame:
+    return _column_types(spark, t).join(counts, ["table_name", "column_name"]).select(
         "table_name", "column_name", "data_type", F.col("non_null").cast("bigint").alias("non_null")
     )
 
 
+def _table_summary_of(spark: SparkSession, t: dict[str, DataFrame], counts: DataFrame) -> DataFrame:
+    listed = spark.createDataFrame(
+        [(name, len(t[name].columns), ", ".join(t[name].columns)) for name in ALL_TABLES],
+        "table_name string, columns int, column_list string",
+    )
+    rows = counts.groupBy("table_name").agg(F.max("rows").alias("rows"))
+    return listed.join(rows, "table_name").select("table_name", "rows", "columns", "column_list")
+
+
+def _null_profile_of(counts: DataFrame) -> DataFrame:
+    nulls = counts.select("table_name", "column_name", (F.col("rows") - F.col("non_null")).alias("null_count"), "rows")
+    return nulls.where(F.col("null_count") > 0).select(
+        "table_name", "column_name", "null_count",
+        _half_even_percent(F.col("null_count"), F.col("rows")).alias("null_percent"),
+    ).orderBy(F.col("null_percent").desc(), "table_name", "column_name")
+
+
+def column_profile(spark: SparkSession, base_path: str) -> DataFrame:
+    """Stored type and non-null count of every column of the ten tables."""
+    t = read_tables(spark, base_path, ALL_TABLES)
+    return _column_profile_of(spark, t, column_counts(t))
+
+
 def table_summary(spark: SparkSession, base_path: str) -> DataFrame:
     """Row count, column count and stored column list of the ten tables."""
     t = read_tables(spark, base_path, ALL_TABLES)
@@ -101,22 +139,7 @@ def _half_even_percent(n: F.Column, total: F.Column) -> F.Column:
 
 def null_profile(spark: SparkSession, base_path: str) -> DataFrame:
     """Columns with NULLs: count and percent of rows, highest percent first."""
-    t = read_tables(spark, base_path, ALL_TABLES)
-    parts = []
-    for name in ALL_TABLES:
-        df = t[name]
-        agg = df.agg(F.count(F.lit(1)).alias("_rows"), *[F.count_if(F.col(c).isNull()).alias(c) for c in df.columns])
-        parts.append(
-            agg.select(
-                F.col("_rows"),
-                F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("null_count")) for c in df.columns])).alias("m"),
-            ).select(F.lit(name).alias("table_name"), "m.column_name", "m.null_count", "_rows")
-        )
-    nulls = union_all(parts).where(F.col("null_count") > 0)
-    return nulls.select(
-        "table_name", "column_name", "null_count",
-        _half_even_percent(F.col("null_count"), F.col("_rows")).alias("null_percent"),
-    ).orderBy(F.col("null_percent").desc(), "table_name", "column_name")
+    return _null_profile_of(column_counts(read_tables(spark, base_path, ALL_TABLES)))
 
 
 def duplicate_rows(spark: SparkSession, base_path: str) -> DataFrame:
@@ -352,8 +375,22 @@ PROFILE_REPORTS = {
 
 
 def profile_raw_files(spark: SparkSession, base_path: str) -> DataFrame:
-    """Write the raw-file profile as one report set and return its index: report name and rows."""
-    reports = {f"profile_{name}": fn(spark, base_path) for name, fn in PROFILE_REPORTS.items()}
+    """Write the raw-file profile as one report set and return its index: report name and rows.
+
+    The per-column counts are taken in one scan per table and checkpointed;
+    the table summary, column profile and NULL profile all derive from them.
+    """
+    storage.checkpoint_dir(spark)
+    t = read_tables(spark, base_path, ALL_TABLES)
+    counts = column_counts(t).checkpoint(eager=True)
+    reports = {
+        "profile_table_summary": _table_summary_of(spark, t, counts),
+        "profile_column_profile": _column_profile_of(spark, t, counts),
+        "profile_null_profile": _null_profile_of(counts),
+    }
+    for name, fn in PROFILE_REPORTS.items():
+        if f"profile_{name}" not in reports:
+            reports[f"profile_{name}"] = fn(spark, base_path)
     written = storage.publish_together(spark, reports)
     return reduce(
         lambda a, b: a.unionByName(b),

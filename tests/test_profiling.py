@@ -2,7 +2,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from souk.plans import profiling as PR
-from tests.compare import assert_matches_sql
+from souk.sources import storage
+from tests.compare import assert_matches_sql, rows_of
 
 CASES = [
     (PR.column_profile, PR.COLUMN_PROFILE_SQL, False),
@@ -55,3 +56,8 @@ def test_profile_report_set(spark, data_dir):
     index = {r.report: r.rows for r in PR.profile_raw_files(spark, data_dir).collect()}
     assert index["profile_table_summary"] == 10
     assert set(index) == {f"profile_{n}" for n in PR.PROFILE_REPORTS}
+    # Each written report equals the standalone query of the same name.
+    root = storage.storage_root(spark)
+    for name, fn in PR.PROFILE_REPORTS.items():
+        written = storage.read_current(spark, root, f"profile_{name}")
+        assert sorted(rows_of(written), key=repr) == sorted(rows_of(fn(spark, data_dir)), key=repr), name
