@@ -50,6 +50,9 @@ def upsert_by_key(spark: SparkSession, root: str, name: str, key: list[str]) ->
     """A ``foreachBatch`` function replacing rows of table ``name`` by ``key`` with the batch's rows."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        # The batch is read twice below (its keys and its rows); checkpointing it into the
+        # shared checkpoint folder runs the stateful aggregation that produced it once.
+        batch = batch.checkpoint(eager=True)
         current = storage.read_current(spark, root, name)
         rows = batch if current is None else current.join(batch.select(*key), key, "left_anti").unionByName(batch)
         version = storage.write_version(rows, root, name)
