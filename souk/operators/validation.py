@@ -34,7 +34,7 @@ def _types(spec: dict) -> list[str]:
     return [t] if isinstance(t, str) else list(t)
 
 
-def _checks(value: Column, dtype: T.DataType, spec: dict, path: str) -> list[tuple[str, Column]]:
+def _value_checks(value: Column, dtype: T.DataType, spec: dict, path: str) -> list[tuple[str, Column]]:
     """(error name, failing condition) pairs for one value."""
     out: list[tuple[str, Column]] = []
     names = _types(spec)
@@ -55,7 +55,7 @@ def _checks(value: Column, dtype: T.DataType, spec: dict, path: str) -> list[tup
         element_type = dtype.elementType
 
         def element_fails(e: Column) -> Column:
-            conds = [c for _, c in _checks(e, element_type, inner, f"{path}[]")]
+            conds = [c for _, c in _value_checks(e, element_type, inner, f"{path}[]")]
             return F.coalesce(F.greatest(*conds), F.lit(False)) if len(conds) > 1 else (
                 F.coalesce(conds[0], F.lit(False)) if conds else F.lit(False)
             )
@@ -77,7 +77,7 @@ def _object_checks(obj: Column | None, dtype: T.StructType, spec: dict, path: st
     for name, sub in spec.get("properties", {}).items():
         if name in fields:
             child = F.col(name) if obj is None else obj.getField(name)
-            inner = _checks(child, fields[name], sub, f"{prefix}{name}")
+            inner = _value_checks(child, fields[name], sub, f"{prefix}{name}")
             if obj is not None:
                 inner = [(n, obj.isNotNull() & c) for n, c in inner]
             out += inner
