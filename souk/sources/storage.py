@@ -101,6 +101,20 @@ def current_version(spark: SparkSession, root: str, name: str) -> str | None:
     return row[0] if row else None
 
 
+def committed_versions(spark: SparkSession, root: str, name: str) -> list[str]:
+    """Every committed version of ``name``, oldest first (one id per commit, not data)."""
+    try:
+        commits = spark.read.schema(
+            "commit_id string, table_name string, version string, committed_at timestamp_ntz"
+        ).json(f"{root}/{COMMITS}")
+        rows = commits.where(F.col("table_name") == name).select("version").distinct().collect()
+    except Exception as exc:  # no commit was ever written under this root
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return []
+        raise
+    return sorted(r[0] for r in rows)
+
+
 def read_current(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     version = current_version(spark, root, name)
     if version is None:

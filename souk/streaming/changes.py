@@ -2,11 +2,14 @@
 
 The feed is read incrementally with its declared schema. Redelivered copies
 (same change_id, identical row) are dropped with watermarked deduplication,
-so the dedup state is evicted once arrivals move past it. Results are
-upserted by key into a versioned table from ``foreachBatch``: the upsert
-replaces rows by key, so a batch replayed after a failure writes the same
-rows again, and the query's checkpoint (under the session's shared
-checkpoint folder) lets a restarted run resume where the last one stopped.
+so the dedup state is evicted once arrivals move past it. In update mode each
+micro-batch carries the full new value of every key it changed; ``foreachBatch``
+appends those rows, tagged with the batch id, as one committed version of a
+batch log, so a batch costs its own size and never rewrites the result. The
+result is the row of each key's latest batch. A batch replayed after a
+failure carries the same id and the same rows, so it changes nothing, and
+the query's checkpoint (under the session's shared checkpoint folder) lets a
+restarted run resume where the last one stopped.
 """
 
 from __future__ import annotations
@@ -46,34 +49,40 @@ def _run_id(name: str, source: str) -> str:
     return f"{name}-{hashlib.sha1(source.encode()).hexdigest()[:12]}"
 
 
-def upsert_by_key(spark: SparkSession, root: str, name: str, key: list[str]) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function replacing rows of table ``name`` by ``key`` with the batch's rows."""
+def append_batches(spark: SparkSession, root: str, name: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function appending each micro-batch, tagged ``_batch``, to the log of ``name``."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        # The batch is read twice below (its keys and its rows); checkpointing it into the
-        # shared checkpoint folder runs the stateful aggregation that produced it once.
-        batch = batch.checkpoint(eager=True)
-        current = storage.read_current(spark, root, name)
-        rows = batch if current is None else current.join(batch.select(*key), key, "left_anti").unionByName(batch)
-        version = storage.write_version(rows, root, name)
-        storage.commit(spark, root, {name: version})
+        rows = batch.withColumn("_batch", F.lit(batch_id).cast("bigint"))
+        log = f"{name}_log"
+        storage.commit(spark, root, {log: storage.write_version(rows, root, log)})
 
     return apply
 
 
+def latest_by_key(spark: SparkSession, root: str, name: str, key: list[str]) -> DataFrame | None:
+    """Each key's row from the latest batch in the log of ``name``; None before the first batch."""
+    versions = storage.committed_versions(spark, root, f"{name}_log")
+    if not versions:
+        return None
+    log = spark.read.parquet(*[storage.version_path(root, f"{name}_log", v) for v in versions])
+    values = [c for c in log.columns if c not in key and c != "_batch"]
+    return log.groupBy(*key).agg(F.max_by(F.struct(*values), "_batch").alias("_v")).select(*key, "_v.*")
+
+
 def _run(stream: DataFrame, spark: SparkSession, name: str, source: str, key: list[str]) -> DataFrame:
     root = storage.storage_root(spark)
     run = _run_id(name, source)
     checkpoint = f"{storage.checkpoint_dir(spark).rstrip('/')}/streams/{run}"
     query = (
         stream.writeStream.outputMode("update")
-        .foreachBatch(upsert_by_key(spark, root, run, key))
+        .foreachBatch(append_batches(spark, root, run))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    current = storage.read_current(spark, root, run)
+    current = latest_by_key(spark, root, run, key)
     if current is None:
         raise RuntimeError(f"stream {name} produced no table")
     return current

@@ -28,17 +28,36 @@ def test_stream_resumes_without_double_counting(spark, data_dir, duck, tmp_path)
     try:
         stream = ST.current_status_stream(
             spark.readStream.schema(ST.schema_of("order_changes")).option("recursiveFileLookup", "true").parquet(str(feed)))
-        q = (stream.writeStream.outputMode("update").foreachBatch(ST.upsert_by_key(spark, str(tmp_path / "out"), "s", ["order_id"]))
+        q = (stream.writeStream.outputMode("update").foreachBatch(ST.append_batches(spark, str(tmp_path / "out"), "s"))
              .option("checkpointLocation", root).trigger(availableNow=True).start())
         q.awaitTermination()
         second.write.parquet(str(feed / "part2"))
-        q = (stream.writeStream.outputMode("update").foreachBatch(ST.upsert_by_key(spark, str(tmp_path / "out"), "s", ["order_id"]))
+        q = (stream.writeStream.outputMode("update").foreachBatch(ST.append_batches(spark, str(tmp_path / "out"), "s"))
              .option("checkpointLocation", root).trigger(availableNow=True).start())
         q.awaitTermination()
         from souk.sources import storage
 
-        result = storage.read_current(spark, str(tmp_path / "out"), "s")
+        result = ST.latest_by_key(spark, str(tmp_path / "out"), "s", ["order_id"])
         assert_matches_sql(result, duck, ST.STREAM_ORDER_STATUS_SQL)
     finally:
         spark.conf.unset("souk.storage.root")
         shutil.rmtree(feed, ignore_errors=True)
+
+
+def test_replayed_batch_changes_nothing(spark, data_dir, tmp_path):
+    """A batch written again under the same id, as after a failure, leaves the result as it was."""
+    from pyspark.sql import functions as F
+
+    root = str(tmp_path / "out")
+    changes = spark.read.parquet(f"{data_dir}/order_changes.parquet")
+    first = changes.groupBy("order_id").agg(F.max("change_id").alias("change_id"))
+    second = first.where(F.col("order_id") < "8").withColumn("change_id", F.col("change_id") + 1)
+    append = ST.append_batches(spark, root, "t")
+    append(first, 0)
+    append(second, 1)
+    before = sorted(ST.latest_by_key(spark, root, "t", ["order_id"]).collect())
+    append(second, 1)
+    after = sorted(ST.latest_by_key(spark, root, "t", ["order_id"]).collect())
+    assert before == after
+    want = {r.order_id: r.change_id + (1 if r.order_id < "8" else 0) for r in first.collect()}
+    assert {r.order_id: r.change_id for r in after} == want
