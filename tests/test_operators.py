@@ -55,3 +55,22 @@ def test_global_position_follows_the_order(spark):
     got = [(r.a, r.b, r.position) for r in global_position(df, [F.col("a").desc(), F.col("b")]).collect()]
     want = sorted(rows, key=lambda r: (-r[0], r[1]))
     assert sorted(got, key=lambda r: r[2]) == [(a, b, i + 1) for i, (a, b) in enumerate(want)]
+
+
+def test_tagging_expands_large_copy_groups_exactly(spark, monkeypatch):
+    from souk.operators import tagging
+
+    monkeypatch.setattr(tagging, "COPIES_PER_TASK", 7)
+    # Rows made up for the test: one row repeated 50 times, one 7 times, one once, and a NULL row.
+    rows = [("hot", 1)] * 50 + [("warm", 2)] * 7 + [("cold", 3)] + [(None, None)]
+    df = spark.createDataFrame(rows, "k string, v int").repartition(4)
+    out = tagging.tag_rows(df, [("missing:k", F.col("k").isNull())], flag_copies=True)
+    got = {}
+    for r in out.collect():
+        got.setdefault((r.k, tuple(r.reject_reasons)), 0)
+        got[(r.k, tuple(r.reject_reasons))] += 1
+    assert got == {
+        ("hot", ()): 1, ("hot", ("duplicate_row",)): 49,
+        ("warm", ()): 1, ("warm", ("duplicate_row",)): 6,
+        ("cold", ()): 1, (None, ("missing:k",)): 1,
+    }
