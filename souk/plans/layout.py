@@ -34,7 +34,8 @@ def rounded_mean(unscaled_sum: str, count: str, scale: int, type_: str) -> F.Col
 
 
 def _unscaled(c: str, scale: int = 7) -> F.Column:
-    return (F.col(c) * F.lit(10 ** scale)).cast("bigint")
+    """The value times 10^scale as a whole decimal; sums of it cannot overflow at any row count."""
+    return (F.col(c) * F.lit(10 ** scale)).cast("decimal(20,0)")
 
 
 def consolidate_geolocation(geo: DataFrame, by_city: bool = False) -> DataFrame:
