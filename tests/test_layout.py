@@ -52,3 +52,28 @@ def test_products_sharded(spark, data_dir):
     assert sorted(again.collect()) == sorted(out.collect())
     sizes = [r["count"] for r in out.groupBy("bucket").count().collect()]
     assert max(sizes) < 3 * (sum(sizes) / 16)
+
+
+def test_hot_month_is_written_by_several_tasks(spark, tmp_path):
+    # Orders made up for the test: every one purchased in the same month.
+    from souk.sources.tables import schema_of
+
+    rows = [
+        (f"o{i:05d}", f"c{i:05d}", "delivered", f"2022-01-{1 + i % 28:02d} 10:00:00", None, None, None, None, None)
+        for i in range(4000)
+    ]
+    raw = tmp_path / "raw"
+    spark.createDataFrame(rows, schema_of("shop_orders")).repartition(4).write.parquet(str(raw / "shop_orders.parquet"))
+    out = tmp_path / "by_month"
+    # AQE would merge these small range partitions into one; large ones it keeps apart.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        report = L.write_orders_by_month(spark, str(raw), path=str(out))
+    finally:
+        spark.conf.set(key, before)
+    assert [(r.period, r.orders) for r in report.collect()] == [("2022-01", 4000)]
+    files = [p for p in (out / "period=2022-01").iterdir() if p.name.endswith(".parquet")]
+    assert len(files) > 1
+    assert spark.read.parquet(str(out)).count() == 4000
