@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-#: Characters of text an operator works on at a time, so that memory follows this and not the batch.
-SLICE_CHARS = 24_000_000
+#: Bytes of text that an operator works on at a time; a single longer text is taken whole.
+SLICE_BYTES = 6_000_000
 
 
 def replaced_schema(schema: T.StructType, fields: list[T.StructField]) -> T.StructType:
@@ -20,33 +20,40 @@ def replaced_schema(schema: T.StructType, fields: list[T.StructField]) -> T.Stru
     return T.StructType([f for f in schema if f.name.lower() not in new] + fields)
 
 
+def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in order, in parts of about ``SLICE_BYTES`` of text or binary ``column``."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_pylist()
+    start, held = 0, 0
+    for end, size in enumerate(sizes, 1):
+        held += size
+        if held >= SLICE_BYTES or end == len(sizes):
+            yield batch.slice(start, end - start)
+            start, held = end, 0
+
+
+def strings(batch: pa.RecordBatch, column: str) -> list[str]:
+    """A text column, with NULL as empty text."""
+    return [x or "" for x in batch.column(column).to_pylist()]
+
+
 def with_arrow_columns(
     df: DataFrame,
+    source: str,
     fields: list[T.StructField],
     compute: Callable[[pa.RecordBatch], list],
 ) -> DataFrame:
-    """Append columns that ``compute`` derives from each Arrow batch; all other columns stay."""
+    """Append the columns that ``compute`` derives from ``source``; all other columns stay.
+
+    ``compute`` gets some rows at a time, so that memory follows the text it works on.
+    """
     schema = replaced_schema(df.schema, fields)
     kept = [f.name for f in schema][: len(schema) - len(fields)]
-    types = [f.type for f in to_arrow_schema(schema)]
+    types = [f.type for f in to_arrow_schema(schema)][len(kept) :]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            new = [
-                x if isinstance(x, pa.Array) else pa.array(x, t)
-                for x, t in zip(compute(batch), types[len(kept):], strict=True)
-            ]
-            yield pa.RecordBatch.from_arrays([batch.column(k) for k in kept] + new, names=schema.names)
+            for part in slices(batch, source):
+                new = [pa.array(x, t) for x, t in zip(compute(part), types, strict=True)]
+                yield pa.RecordBatch.from_arrays([part.column(k) for k in kept] + new, names=schema.names)
 
     return df.mapInArrow(run, schema)
-
-
-def text_slices(texts: pa.Array, limit: int = SLICE_CHARS) -> Iterator[list[str]]:
-    """The texts in order as lists of about ``limit`` bytes; NULL counts as empty."""
-    start, size = 0, 0
-    lengths = pc.fill_null(pc.binary_length(texts), 0).to_pylist()
-    for i, n in enumerate(lengths):
-        size += n
-        if size >= limit or i == len(lengths) - 1:
-            yield [x or "" for x in texts.slice(start, i + 1 - start).to_pylist()]
-            start, size = i + 1, 0

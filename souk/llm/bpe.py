@@ -23,13 +23,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from souk.llm.arrow import text_slices, with_arrow_columns
+from souk.llm.arrow import strings, with_arrow_columns
 
 #: Words with contractions, numbers, symbols and white space, each with at most one leading space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Pieces whose ids a Python worker keeps; beyond it the store starts anew.
-PIECES_KEPT = 600_000
+PIECES_KEPT = 300_000
 
 #: The rank file in the folder that TOKENIZER_DIR names, used where no path is given.
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -236,10 +236,10 @@ def encode_texts(df: DataFrame, ranks_path: str, text: str = "text", library: bo
     fields = [T.StructField("token_ids", T.BinaryType()), T.StructField("n_tokens", T.LongType())]
 
     def compute(batch: pa.RecordBatch) -> list:
-        ids = [x for texts in text_slices(batch.column(text)) for x in encoder(ranks_path, library).encode(texts)]
+        ids = encoder(ranks_path, library).encode(strings(batch, text))
         return [ids, [len(x) // 4 for x in ids]]
 
-    return with_arrow_columns(df, fields, compute)
+    return with_arrow_columns(df, text, fields, compute)
 
 
 def decode_ids(df: DataFrame, ranks_path: str, ids: str = "token_ids") -> DataFrame:
@@ -249,7 +249,7 @@ def decode_ids(df: DataFrame, ranks_path: str, ids: str = "token_ids") -> DataFr
         decode = encoder(ranks_path).vocabulary.decode
         return [[decode(x.as_py() or b"") for x in batch.column(ids)]]
 
-    return with_arrow_columns(df, [T.StructField("decoded", T.BinaryType())], compute)
+    return with_arrow_columns(df, ids, [T.StructField("decoded", T.BinaryType())], compute)
 
 
 def default_ranks() -> str:

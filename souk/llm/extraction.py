@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from souk.llm.arrow import text_slices, with_arrow_columns
+from souk.llm.arrow import strings, with_arrow_columns
 
 #: Frequent function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
@@ -172,10 +172,10 @@ def extract_text(df: DataFrame, html: str = "html") -> DataFrame:
     fields = [T.StructField("text", T.StringType()), T.StructField("n_chars", T.LongType())]
 
     def compute(batch: pa.RecordBatch) -> list:
-        texts = ["\n".join(main_blocks(page_blocks(h))) for part in text_slices(batch.column(html)) for h in part]
+        texts = ["\n".join(main_blocks(page_blocks(h))) for h in strings(batch, html)]
         return [texts, [len(t) for t in texts]]
 
-    return with_arrow_columns(df, fields, compute)
+    return with_arrow_columns(df, html, fields, compute)
 
 
 def page_texts(spark: SparkSession, base_path: str) -> DataFrame:

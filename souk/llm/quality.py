@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from souk.llm.arrow import text_slices, with_arrow_columns
+from souk.llm.arrow import strings, with_arrow_columns
 from souk.llm.boosting import Trees, train
 
 #: Labelled documents that the trees are fitted to, at most.
@@ -96,10 +96,9 @@ def fit_quality(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_RO
     labelled = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
     def compute(batch: pa.RecordBatch) -> list:
-        found = [document_statistics(t)[1] for t in text_slices(batch.column("text"))]
-        return [list(np.concatenate(found)) if found else []]
+        return [list(document_statistics(strings(batch, "text"))[1])]
 
-    features = with_arrow_columns(labelled, [T.StructField("features", T.ArrayType(T.DoubleType()))], compute)
+    features = with_arrow_columns(labelled, "text", [T.StructField("features", T.ArrayType(T.DoubleType()))], compute)
     sample = features.select("doc_id", "quality", "features").toPandas().sort_values("doc_id")
     x = np.stack(sample["features"]) if len(sample) else np.zeros((0, len(FEATURES)))
     ways = {i: way for i, way in enumerate(FEATURES.values()) if way}
@@ -117,16 +116,13 @@ def judge_quality(df: DataFrame, trees: Trees, text: str = "text") -> DataFrame:
     fields.append(T.StructField("quality_score", T.DoubleType()))
 
     def compute(batch: pa.RecordBatch) -> list:
-        parts = [document_statistics(t) for t in text_slices(batch.column(text))]
-        if not parts:
-            return [[] for _ in fields]
-        counts, features = (np.concatenate(x) for x in zip(*parts, strict=True))
+        counts, features = document_statistics(strings(batch, text))
         return [*counts.T, trees.score(features)]
 
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     )
-    judged = with_arrow_columns(df, fields, compute).withColumn("base_failed", failed)
+    judged = with_arrow_columns(df, text, fields, compute).withColumn("base_failed", failed)
     return judged.withColumn("kept", ~F.col("base_failed") & (F.col("quality_score") >= 0))
 
 
