@@ -190,10 +190,6 @@ def similar_groups(
         shown = np.concatenate([np.zeros(0, np.uint64), *found.values()]).view(np.int64)
         return [pa.array(shown), pa.array(np.repeat(np.array(list(found), np.int64), [len(x) for x in found.values()]))]
 
-    def gather(part: pa.RecordBatch) -> list[pa.Array]:
-        found = [(set_id(s), s.tobytes()) for s in shingle_sets(strings(part, "text"), size)]
-        return [pa.array([i for i, _ in found], pa.int64()), pa.array([s for _, s in found], pa.binary())]
-
     described = _columns(
         documents, T.StructType().add("doc_id", long).add("n_shingles", long).add("set_id", long), describe
     ).checkpoint()
@@ -202,31 +198,25 @@ def similar_groups(
     met = shown.withColumn("family", F.min("set_id").over(first)).where("family <> set_id")
     members = met.select(F.explode(F.array("family", "set_id")).alias("set_id"), "family").distinct().checkpoint()
 
-    # One document for each set that is in a family; only their texts move.
+    # One document stands for each set in a family. Only its text moves, and only once per family.
     sets = described.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n"))
-    needed = sets.join(members.select("set_id").distinct(), "set_id", "left_semi")
-    elements = _columns(
-        documents.join(needed, "doc_id", "left_semi"),
-        T.StructType().add("set_id", long).add("elements", T.BinaryType()),
-        gather,
-    )
-    sized = members.join(needed.select("set_id", "n"), "set_id")
+    sized = members.join(sets, "set_id")
     blocks = sized.groupBy("family").agg(F.ceil(F.sum("n") / BLOCK_ELEMENTS).cast("int").alias("blocks"))
-    side = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
     placed = (
-        members.join(blocks, "family")
-        .withColumn("side", side)
+        sized.join(blocks, "family")
+        .withColumn("side", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("family", "set_id", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"))
+        .select("doc_id", "family", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"))
     )
 
     def compare(family: pa.Table) -> pa.Table:
-        ids = family["set_id"].to_pylist()
-        found = family_links([np.frombuffer(x, np.uint64) for x in family["elements"].to_pylist()], percent)
-        ends = [pa.array([ids[pair[k]] for pair in found], pa.int64()) for k in (0, 1)]
-        return pa.Table.from_arrays(ends, names=["a", "b"])
+        found = list(shingle_sets([x or "" for x in family["text"].to_pylist()], size))
+        ids = [set_id(x) for x in found]
+        pairs = family_links(found, percent)
+        return pa.Table.from_arrays([pa.array([ids[pair[k]] for pair in pairs], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
-    links = placed.join(elements, "set_id").groupBy("family", "low", "high").applyInArrow(compare, "a long, b long")
+    families = documents.join(placed, "doc_id").drop("doc_id").groupBy("family", "low", "high")
+    links = families.applyInArrow(compare, T.StructType().add("a", long).add("b", long))
     roots = connected_components(links).withColumnRenamed("node", "set_id")
 
     grouped = described.join(roots, "set_id", "left").select(
