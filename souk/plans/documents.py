@@ -63,7 +63,7 @@ PROFILE_VALIDATOR = {
         "location": {"bsonType": ["object"], "properties": {"state": {"bsonType": ["string", "null"]}}},
         "order_metrics": {"bsonType": ["object", "null"]},
         "payment_summary": {"bsonType": ["object", "null"],
-                            "properties": {"total_payment_value": {"bsonType": ["decimal", "double", "null"], "minimum": 0}}},
+                            "properties": {"total_payment_value": {"bsonType": ["decimal", "double", "null"]}}},
         "review_summary": {"bsonType": ["object", "null"]},
         "segment": {"bsonType": ["string", "null"]},
         "updated_at": {"bsonType": "date"},

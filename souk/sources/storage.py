@@ -17,11 +17,13 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ROOT_SETTING = "souk.storage.root"
 COMMITS = "_commits"
+COMMIT_SCHEMA = "commit_id string, table_name string, version string, committed_at timestamp_ntz"
 
 
 class DuplicateKeyError(ValueError):
@@ -75,44 +77,39 @@ def write_version(df: DataFrame, root: str, name: str, partition_by: list[str] |
 
 
 def commit(spark: SparkSession, root: str, versions: dict[str, str]) -> None:
-    """Make the given table versions current in one step (one commit file)."""
+    """Make the given table versions current in one step.
+
+    Every commit record has a folder of its own, so jobs that commit at the same time do not meet.
+    """
     now = datetime.now(timezone.utc).replace(tzinfo=None)
     commit_id = new_version()
     rows = [(commit_id, name, version, now) for name, version in versions.items()]
-    (
-        spark.createDataFrame(rows, "commit_id string, table_name string, version string, committed_at timestamp_ntz")
-        .coalesce(1)
-        .write.mode("append")
-        .json(f"{root}/{COMMITS}")
-    )
+    spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.json(f"{root}/{COMMITS}/{commit_id}")
 
 
-def current_version(spark: SparkSession, root: str, name: str) -> str | None:
-    """The latest committed version of ``name``, or None when it was never published."""
+def _commits(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """The finished commit records of ``name``; None when nothing was ever committed under ``root``."""
     try:
-        commits = spark.read.schema(
-            "commit_id string, table_name string, version string, committed_at timestamp_ntz"
-        ).json(f"{root}/{COMMITS}")
-        row = commits.where(F.col("table_name") == name).agg(F.max("version")).first()
-    except Exception as exc:  # no commit was ever written under this root
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+        records = spark.read.schema(COMMIT_SCHEMA).json(f"{root}/{COMMITS}/*/part-*")
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
-    return row[0] if row else None
+    return records.where(F.col("table_name") == name)
+
+
+def current_version(spark: SparkSession, root: str, name: str) -> str | None:
+    """The version of ``name`` committed last, or None when it was never published."""
+    commits = _commits(spark, root, name)
+    return commits.agg(F.max_by("version", "commit_id")).first()[0] if commits else None
 
 
 def committed_versions(spark: SparkSession, root: str, name: str) -> list[str]:
-    """Every committed version of ``name``, oldest first (one id per commit, not data)."""
-    try:
-        commits = spark.read.schema(
-            "commit_id string, table_name string, version string, committed_at timestamp_ntz"
-        ).json(f"{root}/{COMMITS}")
-        rows = commits.where(F.col("table_name") == name).select("version").distinct().collect()
-    except Exception as exc:  # no commit was ever written under this root
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return []
-        raise
-    return sorted(r[0] for r in rows)
+    """Every committed version of ``name``, oldest commit first (one id per commit, not data)."""
+    commits = _commits(spark, root, name)
+    if not commits:
+        return []
+    return [r[0] for r in commits.groupBy("version").agg(F.min("commit_id").alias("at")).orderBy("at").collect()]
 
 
 def read_current(spark: SparkSession, root: str, name: str) -> DataFrame | None:

@@ -1,48 +1,37 @@
 """Structured Streaming over the order status change feed.
 
 The feed is read incrementally with its declared schema. Redelivered copies
-(same change_id, identical row) are dropped with watermarked deduplication,
-so the dedup state is evicted once arrivals move past it. In update mode each
+(same change_id, identical row) are dropped. A change counts however late it
+arrives, so the stream keeps the ids it has seen. In update mode each
 micro-batch carries the full new value of every key it changed; ``foreachBatch``
 appends those rows, tagged with the batch id, as one committed version of a
 batch log, so a batch costs its own size and never rewrites the result. The
 result is the row of each key's latest batch. A batch replayed after a
 failure carries the same id and the same rows, so it changes nothing, and
-the query's checkpoint (under the session's shared checkpoint folder) lets a
-restarted run resume where the last one stopped.
+the query's checkpoint, kept beside its log under the output root, lets a run in
+another session resume where the last one stopped.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souk.sources import storage
 from souk.sources.tables import schema_of, table_path
 
 
-def as_instant(ntz: str) -> Column:
-    """A wall-clock ``timestamp_ntz`` as the UTC instant of the same reading (for watermarks)."""
-    c = F.col(ntz)
-    return F.make_timestamp(
-        F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), F.second(c).cast("decimal(8,6)"),
-        timezone=F.lit("UTC"),
-    )
-
-
-def read_change_feed(
-    spark: SparkSession, folder: str, file_glob: str | None = None, files_per_trigger: int | None = None
-) -> DataFrame:
-    """The change feed files of ``folder`` (optionally only names matching ``file_glob``) as a stream."""
+def read_change_feed(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
+    """The change feed at ``path``, one file or a folder of part files, as a stream."""
     reader = spark.readStream.schema(schema_of("order_changes"))
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    # As a pattern, the path may name a single file; a plain stream path must be a folder.
+    return reader.parquet(re.sub(r"\.(\w+)$", r"[.]\1", path))
 
 
 def _run_id(name: str, source: str) -> str:
@@ -73,7 +62,7 @@ def latest_by_key(spark: SparkSession, root: str, name: str, key: list[str]) ->
 def _run(stream: DataFrame, spark: SparkSession, name: str, source: str, key: list[str]) -> DataFrame:
     root = storage.storage_root(spark)
     run = _run_id(name, source)
-    checkpoint = f"{storage.checkpoint_dir(spark).rstrip('/')}/streams/{run}"
+    checkpoint = f"{root}/_streams/{run}"
     query = (
         stream.writeStream.outputMode("update")
         .foreachBatch(append_batches(spark, root, run))
@@ -90,40 +79,31 @@ def _run(stream: DataFrame, spark: SparkSession, name: str, source: str, key: li
 
 def current_status_stream(changes: DataFrame) -> DataFrame:
     """Streaming current status per order: the change with the greatest (changed_at, change_id)."""
-    deduped = (
-        changes.withColumn("_arrived", as_instant("received_at"))
-        .withWatermark("_arrived", "1 day")
-        .dropDuplicates(["change_id", "_arrived"])
-    )
-    return deduped.groupBy("order_id").agg(
+    return changes.dropDuplicates(["change_id"]).groupBy("order_id").agg(
         F.max(F.struct("changed_at", "change_id", "order_status")).alias("w"),
         F.count(F.lit(1)).alias("changes"),
     ).select("order_id", "w.order_status", "w.changed_at", "w.change_id", "changes")
 
 
-def daily_counts_stream(changes: DataFrame, lateness: str = "10 days") -> DataFrame:
-    """Streaming count of distinct changes per event day and status; late rows within ``lateness`` count."""
-    deduped = (
-        changes.withColumn("_event", as_instant("changed_at"))
-        .withWatermark("_event", lateness)
-        .dropDuplicates(["change_id", "_event"])
-    )
-    return deduped.groupBy(F.window("_event", "1 day"), F.to_date("changed_at").alias("change_date"), "order_status").agg(
+def daily_counts_stream(changes: DataFrame) -> DataFrame:
+    """Streaming count of distinct changes per event day and status."""
+    distinct = changes.dropDuplicates(["change_id"])
+    return distinct.groupBy(F.to_date("changed_at").alias("change_date"), "order_status").agg(
         F.count(F.lit(1)).alias("changes")
-    ).select("change_date", "order_status", "changes")
+    )
 
 
 def stream_order_status(spark: SparkSession, base_path: str) -> DataFrame:
     """Run the current-status stream over the feed of ``base_path`` and return the keyed table."""
     source = table_path(base_path, "order_changes")
-    feed = read_change_feed(spark, base_path, "order_changes.parquet")
+    feed = read_change_feed(spark, source)
     return _run(current_status_stream(feed), spark, "order_status", source, ["order_id"])
 
 
 def stream_daily_status_counts(spark: SparkSession, base_path: str) -> DataFrame:
     """Run the daily status-count stream over the feed of ``base_path`` and return the keyed table."""
     source = table_path(base_path, "order_changes")
-    feed = read_change_feed(spark, base_path, "order_changes.parquet")
+    feed = read_change_feed(spark, source)
     return _run(daily_counts_stream(feed), spark, "daily_status_counts", source, ["change_date", "order_status"])
 
 

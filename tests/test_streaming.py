@@ -24,6 +24,7 @@ def test_stream_resumes_without_double_counting(spark, data_dir, duck, tmp_path)
     second = changes.where(F.col("received_at") > F.lit(cut)).unionByName(first.orderBy("change_id").limit(50))
     first.write.parquet(str(feed / "part1"))
     root = str(tmp_path / "ckpt")
+    before = spark.conf.get("souk.storage.root")
     spark.conf.set("souk.storage.root", str(tmp_path / "out"))
     try:
         stream = ST.current_status_stream(
@@ -40,7 +41,7 @@ def test_stream_resumes_without_double_counting(spark, data_dir, duck, tmp_path)
         result = ST.latest_by_key(spark, str(tmp_path / "out"), "s", ["order_id"])
         assert_matches_sql(result, duck, ST.STREAM_ORDER_STATUS_SQL)
     finally:
-        spark.conf.unset("souk.storage.root")
+        spark.conf.set("souk.storage.root", before)
         shutil.rmtree(feed, ignore_errors=True)
 
 
@@ -61,3 +62,18 @@ def test_replayed_batch_changes_nothing(spark, data_dir, tmp_path):
     assert before == after
     want = {r.order_id: r.change_id + (1 if r.order_id < "8" else 0) for r in first.collect()}
     assert {r.order_id: r.change_id for r in after} == want
+
+
+def test_feed_of_part_files_grows(spark, data_dir, duck, tmp_path):
+    """A feed folder read twice gives every change, also those delivered long after later ones."""
+    from pyspark.sql import functions as F
+
+    changes = spark.read.parquet(f"{data_dir}/order_changes.parquet")
+    feed = f"{tmp_path}/order_changes.parquet"
+    late = F.pmod(F.xxhash64("change_id"), F.lit(3)) == 0
+    changes.where(~late).repartition(3).write.parquet(feed)
+    ST.stream_order_status(spark, str(tmp_path))
+    ST.stream_daily_status_counts(spark, str(tmp_path))
+    changes.where(late).write.mode("append").parquet(feed)
+    assert_matches_sql(ST.stream_order_status(spark, str(tmp_path)), duck, ST.STREAM_ORDER_STATUS_SQL)
+    assert_matches_sql(ST.stream_daily_status_counts(spark, str(tmp_path)), duck, ST.STREAM_DAILY_STATUS_COUNTS_SQL)
