@@ -100,7 +100,7 @@ def remove_repeats(df: DataFrame, doc_id: str = "doc_id", text: str = "text", wi
     cuts = df.select(F.col(doc_id).cast("double").alias("_id")).approxQuantile(
         "_id", [i / count for i in range(1, count)], 1 / (4 * count)
     )
-    edges = [-float("inf"), *sorted(set(cuts)), float("inf")]
+    edges = [-float("inf"), *sorted({0.0, *cuts}), float("inf")]
     keyed = df.select(
         *(k for k in kept if k != text),
         F.col(doc_id).cast("long").alias("_id"),

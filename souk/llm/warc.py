@@ -140,6 +140,8 @@ def parse_record(data: bytes) -> tuple[dict, int]:
     end = data.find(b"\r\n\r\n")
     if end < 0:
         raise ValueError("headers do not end")
+    if VERSION.search(data, 1, end):
+        raise ValueError("another record starts within the headers")
     lines = data[:end].decode("utf-8", "replace").split("\r\n")[1:]
     headers = {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in lines)}
     if not headers.get("content-length", "").isdigit():
@@ -198,8 +200,8 @@ def read_archives(archives: DataFrame) -> DataFrame:
     """Read the archives named in column ``archive``: a row for each record and each quarantined gap.
 
     ``payload_bytes`` and ``payload_digest`` describe the full payload, also for revisits, which hold
-    none. Archives that cannot be opened fail the job; NULL names and repeated names are read once or
-    not at all.
+    none. Archives that cannot be opened fail the job; a repeated name is read once and a NULL
+    name not at all.
     """
     schema = to_arrow_schema(RECORDS)
 
@@ -219,7 +221,8 @@ def read_archives(archives: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
     names = archives.select("archive").where("archive IS NOT NULL").distinct()
-    return names.mapInArrow(run, RECORDS)
+    # One archive is one task's work, however short the list of names is.
+    return names.repartition(max(names.count(), 1)).mapInArrow(run, RECORDS)
 
 
 def archived_pages(spark: SparkSession, base_path: str) -> DataFrame:
