@@ -20,13 +20,13 @@ def replaced_schema(schema: T.StructType, fields: list[T.StructField]) -> T.Stru
     return T.StructType([f for f in schema if f.name.lower() not in new] + fields)
 
 
-def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """The rows of a batch in order, in parts of about ``SLICE_BYTES`` of text or binary ``column``."""
+def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in order, in parts of about ``most`` bytes of text or binary ``column``."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_pylist()
     start, held = 0, 0
     for end, size in enumerate(sizes, 1):
         held += size
-        if held >= SLICE_BYTES or end == len(sizes):
+        if held >= most or end == len(sizes):
             yield batch.slice(start, end - start)
             start, held = end, 0
 
