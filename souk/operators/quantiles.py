@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 
 from souk.sources.storage import checkpoint_dir
 
-# Largest starting-rank table that is broadcast; a larger one is joined with a shuffle.
-BROADCAST_ROWS = 1_000_000
-
 
 def exact_quantiles(
     df: DataFrame, group_cols: list[str], value_col: str, probs: dict[str, float]
@@ -42,12 +39,9 @@ def exact_quantiles(
         "_pid", *g, F.coalesce(F.sum("_part_w").over(before), F.lit(0)).alias("_start"),
         F.sum("_part_w").over(Window.partitionBy(*g)).alias("n"),
     )
-    # Range partitioning keeps each group within few partitions, so this table has
-    # about (groups + partitions) rows; it is broadcast only when that is small.
-    small = part_sums.count() <= BROADCAST_ROWS
     within = Window.partitionBy("_pid", *g).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     ranked = (
-        ordered.join(F.broadcast(starts) if small else starts, ["_pid", *g])
+        ordered.join(starts, ["_pid", *g])
         .withColumn("_hi", F.col("_start") + F.sum("_w").over(within))
         .withColumn("_lo", F.col("_hi") - F.col("_w"))
     )

@@ -14,7 +14,7 @@ from souk import model
 from souk.operators import profile as P
 from souk.operators.constraints import parent_values, union_all, value_counts
 from souk.sources import storage
-from souk.sources.tables import ALL_TABLES, MODEL_TABLES, read_tables
+from souk.sources.tables import ALL_TABLES, MODEL_TABLES, read_tables, table_path
 
 KEY_COLUMNS: list[tuple[str, str]] = [
     ("customers", "customer_id"),
@@ -76,15 +76,20 @@ def _null_profile_of(counts: DataFrame) -> DataFrame:
     ).orderBy(F.col("null_percent").desc(), "table_name", "column_name")
 
 
+def stored_tables(spark: SparkSession, base_path: str) -> dict[str, DataFrame]:
+    """The ten tables with the columns and types that their files hold, whatever the model declares."""
+    return {name: spark.read.parquet(table_path(base_path, name)) for name in ALL_TABLES}
+
+
 def column_profile(spark: SparkSession, base_path: str) -> DataFrame:
     """Stored type and non-null count of every column of the ten tables."""
-    t = read_tables(spark, base_path, ALL_TABLES)
+    t = stored_tables(spark, base_path)
     return _column_profile_of(spark, t, column_counts(t))
 
 
 def table_summary(spark: SparkSession, base_path: str) -> DataFrame:
     """Row count, column count and stored column list of the ten tables."""
-    t = read_tables(spark, base_path, ALL_TABLES)
+    t = stored_tables(spark, base_path)
     return union_all(
         [
             t[name].agg(F.count(F.lit(1)).alias("rows")).select(
@@ -298,11 +303,16 @@ def transitive_dependency_audit(spark: SparkSession, base_path: str) -> DataFram
 
 # ------------------------------------------------------------ skew
 def _skew_subjects(t: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    items_category = t["order_items"].select("product_id").join(
-        t["products"].select("product_id", "product_category_name"), "product_id", "left")
+    # Items are counted per product before the join, so a best-seller brings one row to it.
+    items = t["order_items"].groupBy("product_id").agg(F.count(F.lit(1)).alias("items"))
+    by_category = (
+        items.join(t["products"].select("product_id", "product_category_name"), "product_id", "left")
+        .groupBy(F.col("product_category_name").alias("value"))
+        .agg(F.sum("items").alias("count"))
+    )
     return {
         "products_by_category": P.group_counts(t["products"], "product_category_name"),
-        "items_by_category": P.group_counts(items_category, "product_category_name"),
+        "items_by_category": by_category,
         "sellers_by_state": P.group_counts(t["sellers"], "seller_state"),
     }
 
@@ -381,7 +391,7 @@ def profile_raw_files(spark: SparkSession, base_path: str) -> DataFrame:
     the table summary, column profile and NULL profile all derive from them.
     """
     storage.checkpoint_dir(spark)
-    t = read_tables(spark, base_path, ALL_TABLES)
+    t = stored_tables(spark, base_path)
     counts = column_counts(t).checkpoint(eager=True)
     reports = {
         "profile_table_summary": _table_summary_of(spark, t, counts),

@@ -19,9 +19,16 @@ def _rows():
     return rows
 
 
-@pytest.mark.parametrize("broadcast_rows", [1_000_000, 0])
-def test_exact_quantiles_match_brute_force(spark, monkeypatch, broadcast_rows):
-    monkeypatch.setattr(Q, "BROADCAST_ROWS", broadcast_rows)
+@pytest.fixture(params=["10MB", "-1"], ids=["broadcast", "shuffle"])
+def join_threshold(spark, request):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, request.param)
+    yield
+    spark.conf.set(setting, before)
+
+
+def test_exact_quantiles_match_brute_force(spark, join_threshold):
     rows = _rows()
     df = spark.createDataFrame(rows, "g string, v double").repartition(7)
     got = {r.g: r for r in Q.exact_quantiles(df, ["g"], "v", {"q25": 0.25, "q50": 0.5, "q90": 0.9}).collect()}

@@ -61,3 +61,18 @@ def test_profile_report_set(spark, data_dir):
     for name, fn in PR.PROFILE_REPORTS.items():
         written = storage.read_current(spark, root, f"profile_{name}")
         assert sorted(rows_of(written), key=repr) == sorted(rows_of(fn(spark, data_dir)), key=repr), name
+
+
+def test_profiles_tell_what_the_files_hold(spark, small_dir, tmp_path):
+    from souk.sources.tables import ALL_TABLES, read_table, table_path
+
+    for name in ALL_TABLES:
+        df = read_table(spark, small_dir, name)
+        if name == "sellers":
+            df = df.withColumn("seller_zip_code_prefix", F.col("seller_zip_code_prefix").cast("bigint"))
+            df = df.withColumn("note", F.lit("new"))
+        df.write.parquet(table_path(str(tmp_path), name))
+    summary = {r.table_name: r for r in PR.table_summary(spark, str(tmp_path)).collect()}
+    assert summary["sellers"]["columns"] == 5 and summary["sellers"].column_list.endswith(", note")
+    types = {(r.table_name, r.column_name): r.data_type for r in PR.column_profile(spark, str(tmp_path)).collect()}
+    assert types["sellers", "seller_zip_code_prefix"] == "bigint"
