@@ -133,9 +133,9 @@ def seller_performance_monthly(t: dict[str, DataFrame], fanout: bool = True) ->
     """Orders, item rows, sales and mean review score per purchase month and seller.
 
     With ``fanout`` each item counts once per review row of its order, as in
-    the source view definition. Items are first reduced to one row per
-    (order, seller), so the hot seller's rows are pre-aggregated before the
-    seller join.
+    the source view definition. Items are reduced to one row per (order,
+    seller) and then to one per (month, seller) before sellers are joined, so
+    a seller with very many items brings a few rows to that join.
     """
     orders = purchased_orders(t["shop_orders"]).select(
         "order_id", month_start("purchased_at").alias("sales_month")
@@ -156,20 +156,20 @@ def seller_performance_monthly(t: dict[str, DataFrame], fanout: bool = True) ->
     else:
         items, sales = F.col("n_items"), F.col("price_sum")
         score_sum, score_n = F.col("score_sum"), F.col("score_n")
-    sellers = t["sellers"].select("seller_id", "seller_state")
-    return (
-        per_order_seller.join(sellers, "seller_id")
-        .groupBy("sales_month", "seller_id", "seller_state")
-        .agg(
-            F.count(F.lit(1)).alias("orders_count"),
-            F.sum(items).cast("bigint").alias("items_count"),
-            F.sum(sales).cast(MONEY).alias("gross_sales"),
-            ratio(F.sum(score_sum), F.sum(score_n)).alias("avg_review_score"),
-        )
-        .select(
-            "sales_month", "seller_id", "seller_state", "orders_count", "items_count",
-            "gross_sales", "avg_review_score",
-        )
+    per_month = per_order_seller.groupBy("sales_month", "seller_id").agg(
+        F.count(F.lit(1)).alias("orders_count"),
+        F.sum(items).cast("bigint").alias("items_count"),
+        F.sum(sales).alias("gross_sales"),
+        F.sum(score_sum).alias("score_sum"),
+        F.sum(score_n).alias("score_n"),
+    )
+    # Sellers listed more than once with one state repeat their items, as a join of the rows would.
+    sellers = t["sellers"].groupBy("seller_id", "seller_state").agg(F.count(F.lit(1)).alias("listed"))
+    return per_month.join(sellers, "seller_id").select(
+        "sales_month", "seller_id", "seller_state", "orders_count",
+        (F.col("items_count") * F.col("listed")).alias("items_count"),
+        (F.col("gross_sales") * F.col("listed")).cast(MONEY).alias("gross_sales"),
+        ratio(F.col("score_sum"), F.col("score_n")).alias("avg_review_score"),
     )
 
 
