@@ -13,6 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Column of a persisted key table that holds the natural key as text.
+KEY_TEXT = "_nk"
+
+
+def key_table(table: str) -> str:
+    """Name of the one persisted key table of ``table``."""
+    return f"keys_{table}"
+
 
 def assign_surrogate_keys(
     ids: DataFrame,

@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from souk.operators.keys import assign_surrogate_keys
+from souk.operators.keys import KEY_TEXT, assign_surrogate_keys, key_table
 from souk.plans.documents import run_time
 from souk.sources import storage
 from souk.sources.tables import read_tables
@@ -117,6 +117,25 @@ def delete_customers_restricted(spark: SparkSession, base_path: str) -> DataFram
     return decided
 
 
+def delete_listings_restricted(spark: SparkSession, base_path: str) -> DataFrame:
+    """Delete all products and sellers that never sold; those that order items refer to are blocked.
+
+    Items are counted per ID before the join, so a seller with very many items brings one row to it.
+    """
+    t = read_tables(spark, base_path, ["products", "sellers", "order_items"])
+    reports, kept = [], {}
+    for name, key in [("products", "product_id"), ("sellers", "seller_id")]:
+        sold = t["order_items"].where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("items"))
+        kept[name] = t[name].join(sold, key, "left_semi").select(t[name].columns)
+        reports.append(t[name].join(sold, key, "left").select(
+            F.lit(name).alias("table_name"), F.col(key).alias("id"),
+            F.when(F.col("items").isNull(), "deleted").otherwise("blocked").alias("outcome"),
+            F.coalesce("items", F.lit(0)).cast("bigint").alias("items"),
+        ))
+    storage.publish_together(spark, kept)
+    return reports[0].unionByName(reports[1])
+
+
 def delete_category_set_null(
     spark: SparkSession, base_path: str, as_of: datetime | None = None, prefix: str = "b"
 ) -> DataFrame:
@@ -169,14 +188,13 @@ def rekey_sellers_cascade(
 
 
 def assign_customer_keys(spark: SparkSession, base_path: str) -> DataFrame:
-    """Stable surrogate keys for every customer ID, extending the persisted key table."""
-    customers = read_tables(spark, base_path, ["customers"])["customers"]
+    """Stable surrogate keys for every customer ID, extending the key table that the model load uses too."""
+    customers = read_tables(spark, base_path, ["customers"])["customers"].select(F.col("customer_id").alias(KEY_TEXT))
     root = storage.storage_root(spark)
-    existing = storage.read_current(spark, root, "customer_keys")
-    keys = assign_surrogate_keys(customers, "customer_id", "customer_sk", existing)
-    written = storage.publish(spark, keys, "customer_keys", key=["customer_id"], root=root)
-    ids = customers.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
-    return written.join(ids, "customer_id", "left_semi")
+    name = key_table("customers")
+    keys = assign_surrogate_keys(customers, KEY_TEXT, "customer_sk", storage.read_current(spark, root, name))
+    written = storage.publish(spark, keys, name, key=[KEY_TEXT], root=root)
+    return written.join(customers, KEY_TEXT, "left_semi").withColumnRenamed(KEY_TEXT, "customer_id")
 
 
 # Reference SQL (DuckDB dialect); time stamps set by a run are checked separately.
@@ -213,6 +231,15 @@ SELECT customer_id,
 FROM customers c WHERE customer_state IS NULL OR length(customer_state) <> 2
 """
 
+DELETE_LISTINGS_RESTRICTED_SQL = """
+SELECT 'products' AS table_name, p.product_id AS id, CASE WHEN n.items > 0 THEN 'blocked' ELSE 'deleted' END AS outcome,
+       COALESCE(n.items, 0) AS items
+FROM products p LEFT JOIN (SELECT product_id, COUNT(*) AS items FROM order_items GROUP BY 1) n USING (product_id)
+UNION ALL
+SELECT 'sellers', s.seller_id, CASE WHEN n.items > 0 THEN 'blocked' ELSE 'deleted' END, COALESCE(n.items, 0)
+FROM sellers s LEFT JOIN (SELECT seller_id, COUNT(*) AS items FROM order_items GROUP BY 1) n USING (seller_id)
+"""
+
 DELETE_CATEGORY_SET_NULL_SQL = """
 SELECT p.product_id, p.product_category_name, NULL::VARCHAR AS category_ref
 FROM products p

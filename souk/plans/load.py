@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from souk import model
 from souk.functions.rules import reasons
-from souk.operators.keys import assign_surrogate_keys
+from souk.operators.keys import KEY_TEXT, assign_surrogate_keys, key_table
 from souk.operators.profile import composite_key
 from souk.plans import conform as C
 from souk.plans.documents import run_time
@@ -52,12 +52,13 @@ def _with_keys(spark: SparkSession, root: str, table: str, accepted: DataFrame,
     """
     nk = composite_key([F.col(c) for c in model.NATURAL_KEYS[table]])
     sk = SURROGATE[table]
-    accepted = accepted.withColumn("_nk", nk)
-    existing = storage.read_current(spark, root, f"keys_{table}")
-    keys = assign_surrogate_keys(accepted, "_nk", sk, existing)
-    versions[f"keys_{table}"] = storage.write_version(keys, root, f"keys_{table}")
-    keys = spark.read.parquet(storage.version_path(root, f"keys_{table}", versions[f"keys_{table}"]))
-    return accepted.join(keys, "_nk").drop("_nk")
+    name = key_table(table)
+    accepted = accepted.withColumn(KEY_TEXT, nk)
+    existing = storage.read_current(spark, root, name)
+    keys = assign_surrogate_keys(accepted, KEY_TEXT, sk, existing)
+    versions[name] = storage.write_version(keys, root, name)
+    keys = spark.read.parquet(storage.version_path(root, name, versions[name]))
+    return accepted.join(keys, KEY_TEXT).drop(KEY_TEXT)
 
 
 def _resolve(child: DataFrame, fk: str, parent: DataFrame, parent_key: str, sk: str, reject: bool) -> DataFrame:

@@ -30,7 +30,8 @@ def test_apply_order_changes_on_odd_rows(spark, odd_dir, duck_odd):
 @pytest.mark.parametrize("query,sql", [
     (CH.delete_orders_cascade, CH.DELETE_ORDERS_CASCADE_SQL),
     (CH.delete_customers_restricted, CH.DELETE_CUSTOMERS_RESTRICTED_SQL),
-], ids=["cascade", "restrict"])
+    (CH.delete_listings_restricted, CH.DELETE_LISTINGS_RESTRICTED_SQL),
+], ids=["cascade", "restrict", "restrict_listings"])
 def test_deletes(spark, odd_dir, duck_odd, query, sql):
     assert_matches_sql(query(spark, odd_dir), duck_odd, sql)
 
@@ -83,3 +84,27 @@ def test_assign_customer_keys_rerun_same(spark, data_dir):
     first = sorted(CH.assign_customer_keys(spark, data_dir).collect())
     second = sorted(CH.assign_customer_keys(spark, data_dir).collect())
     assert first == second
+
+
+def test_deleted_listings_leave_no_item_alone(spark, data_dir):
+    from souk.sources.tables import read_table
+
+    outcome = CH.delete_listings_restricted(spark, data_dir)
+    root = storage.storage_root(spark)
+    items = read_table(spark, data_dir, "order_items")
+    for name, key in [("products", "product_id"), ("sellers", "seller_id")]:
+        left = storage.read_current(spark, root, name)
+        before = read_table(spark, data_dir, name)
+        referred = items.join(before, key, "left_semi")
+        assert referred.join(left, key, "left_anti").count() == 0
+        assert left.count() == outcome.where((F.col("table_name") == name) & (F.col("outcome") == "blocked")).count()
+
+
+def test_loaded_customers_have_the_assigned_keys(spark, odd_dir):
+    from souk.plans.load import load_marketplace_model
+
+    load_marketplace_model(spark, odd_dir, AS_OF)
+    assigned = CH.assign_customer_keys(spark, odd_dir)
+    loaded = storage.read_current(spark, storage.storage_root(spark), "customers").select("customer_id", "customer_sk")
+    assert loaded.count() > 0
+    assert loaded.join(assigned, ["customer_id", "customer_sk"], "left_anti").count() == 0
