@@ -9,6 +9,7 @@ import tiktoken
 
 from souk.llm import bpe, leaks, packing, quality, repeats, similar
 from souk.llm.boosting import train
+from souk.llm.words import hash_texts
 
 
 def _rows():
@@ -106,6 +107,15 @@ def test_scores_follow_the_constraints_and_empty_training():
     assert train(np.zeros((0, 2)), np.zeros(0), {}).score(x).shape == (2000,)
 
 
+def test_hashes_follow_the_words_only():
+    texts = [b"", b"one two", b" \t ", b"two\x0bone  one", b"\xc3\xa9t\xc3\xa9 \x00 " + b"x" * 5000, b"on etwo"]
+    hashes, lengths = hash_texts(texts)
+    words = [w for t in texts for w in t.split()]
+    assert lengths.tolist() == [len(t.split()) for t in texts]
+    assert len(set(hashes.tolist())) == len(set(words)) == len(set(zip(words, hashes.tolist(), strict=True)))
+    assert hash_texts([])[0].size == 0
+
+
 def test_leaks_are_found_and_clean_documents_are_not(spark, data_dir):
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
