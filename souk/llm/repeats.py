@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from souk.llm.arrow import replaced_schema
-from souk.llm.words import hash_sequences, hash_words
+from souk.llm.words import hash_sequences, hash_texts
 
 #: Cells for each shuffle partition.
 CELLS = 2
@@ -35,11 +35,11 @@ ANSWERED = T.StructType().add("cell", T.IntegerType()).add("bucket", T.IntegerTy
 
 @dataclass
 class Cell:
-    """The words of a cell's documents, in the order of their ids, one after another."""
+    """The hashed words of a cell's documents, in the order of their ids, one after another."""
 
     order: np.ndarray  # rows of the table by id
     rank: np.ndarray  # of each document's id; equal ids have equal ranks
-    words: list[bytes]
+    texts: list[bytes]  # by id
     document: np.ndarray  # of each word
     starts: np.ndarray  # of each document
     hashes: np.ndarray
@@ -49,16 +49,15 @@ class Cell:
         ids = np.array([x if x is not None else 0 for x in table["_id"].to_pylist()], np.int64)
         order = np.argsort(ids, kind="stable")
         texts = table["_text"].to_pylist()
-        found = [(texts[i] or "").encode().split() for i in order.tolist()]
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        words = [w for part in found for w in part]
+        texts = [(texts[i] or "").encode() for i in order.tolist()]
+        hashes, lengths = hash_texts(texts)
         rank = np.cumsum(np.append(0, np.diff(ids[order]) != 0)) if len(ids) else ids
-        document = np.repeat(np.arange(len(found)), lengths)
-        return cls(order, rank, words, document, np.cumsum(lengths) - lengths, hash_words(words))
+        document = np.repeat(np.arange(len(texts)), lengths)
+        return cls(order, rank, texts, document, np.cumsum(lengths) - lengths, hashes)
 
     def windows(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """Starts and hashes of all windows that lie in one document."""
-        n = max(len(self.words) - length + 1, 0)
+        n = max(len(self.hashes) - length + 1, 0)
         starts = np.flatnonzero(self.document[:n] == self.document[length - 1 : length - 1 + n])
         return starts, hash_sequences(self.hashes, length)[starts]
 
@@ -152,7 +151,7 @@ def remove_repeats(df: DataFrame, doc_id: str = "doc_id", text: str = "text", wi
         sizes = np.bincount((distinct >> np.uint64(30)).astype(np.int64), minlength=buckets)
         bits = dict(zip(answers["bucket"].to_pylist(), answers["found"].to_pylist(), strict=True))
         found = [np.unpackbits(np.frombuffer(bits[b], np.uint8), count=n) for b, n in enumerate(sizes.tolist()) if n]
-        hits = np.zeros(len(cell.words) + 1, np.int64)
+        hits = np.zeros(len(cell.hashes) + 1, np.int64)
         hits[starts + 1] = np.concatenate(found)[which]
         hits = np.cumsum(hits)
         at, hashes = cell.windows(window)
@@ -182,15 +181,16 @@ def remove_repeats(df: DataFrame, doc_id: str = "doc_id", text: str = "text", wi
         _, first, which = np.unique(hashes, return_index=True, return_inverse=True)
         earlier = np.frombuffer(b"".join(answers["found"].to_pylist()), np.uint64)
         repeated = at[(rank[first][which] < rank) | np.isin(hashes, earlier)]
-        covered = np.zeros(len(cell.words) + 1, np.int64)
+        covered = np.zeros(len(cell.hashes) + 1, np.int64)
         np.add.at(covered, repeated, 1)
         np.add.at(covered, repeated + window, -1)
         gone = np.cumsum(covered)[:-1] > 0
-        ends = np.append(cell.starts[1:], len(cell.words))
+        ends = np.append(cell.starts[1:], len(cell.hashes))
         n_words, n_removed, texts = ([None] * len(table) for _ in results)
-        for row, a, e in zip(cell.order.tolist(), cell.starts.tolist(), ends.tolist(), strict=True):
-            out = gone[a:e]
-            words = [w for w, g in zip(cell.words[a:e], out.tolist(), strict=True) if not g] if out.any() else cell.words[a:e]
+        for row, whole, a, e in zip(cell.order.tolist(), cell.texts, cell.starts.tolist(), ends.tolist(), strict=True):
+            words, out = whole.split(), gone[a:e]
+            if out.any():
+                words = [w for w, g in zip(words, out.tolist(), strict=True) if not g]
             n_words[row], n_removed[row], texts[row] = e - a, e - a - len(words), b" ".join(words).decode()
         new = [pa.array(x, result.field(len(kept) + i).type) for i, x in enumerate((n_words, n_removed, texts))]
         return pa.Table.from_arrays([*(table["_text" if k == text else k] for k in kept), *new], schema=result)

@@ -16,7 +16,7 @@ WORDS_KEPT = 300_000
 FACTOR = 0x9E3779B97F4A7C15
 INVERSE = pow(FACTOR, -1, 1 << 64)
 #: Words whose bytes are hashed together.
-TOGETHER = 1 << 17
+TOGETHER = 1 << 14
 
 
 class _Hashes(dict):
@@ -43,8 +43,8 @@ def _powers(base: int, length: int) -> np.ndarray:
 def hash_texts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of the texts, one text after the other, and each text's number of words.
 
-    No word becomes an object. A word's hash is the sum of its bytes times powers of ``FACTOR``: a
-    difference of two running sums, divided by the power at the word's place.
+    No word becomes an object. A word's hash is the sum of its bytes, plus one each, times powers of
+    ``FACTOR``: a difference of two running sums, divided by the power at the word's place.
     """
     data = np.frombuffer(b" " + b" ".join(texts) + b" ", np.uint8)
     inside = (data != 32) & ((data < 9) | (data > 13))
@@ -57,7 +57,7 @@ def hash_texts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         begin, length = first[0] - 1, last[-1] - first[0] + 1
         if length > len(powers):
             powers, inverses = _powers(FACTOR, length), _powers(INVERSE, length)
-        sums = np.cumsum(data[begin : begin + length] * powers[:length])
+        sums = np.cumsum((data[begin : begin + length] + np.uint8(1)) * powers[:length])
         hashes[i : i + TOGETHER] = (sums[last - begin - 1] - sums[first - begin - 1]) * inverses[first - begin]
     bounds = np.cumsum([0] + [len(text) + 1 for text in texts])
     return mix(hashes), np.diff(np.searchsorted(starts, bounds, side="right"))

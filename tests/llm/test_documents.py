@@ -108,7 +108,7 @@ def test_scores_follow_the_constraints_and_empty_training():
 
 
 def test_hashes_follow_the_words_only():
-    texts = [b"", b"one two", b" \t ", b"two\x0bone  one", b"\xc3\xa9t\xc3\xa9 \x00 " + b"x" * 5000, b"on etwo"]
+    texts = [b"", b"one two", b" \t ", b"two\x0bone  one", b"\xc3\xa9t\xc3\xa9 \x00 \x00\x00 " + b"x" * 5000, b"on etwo"]
     hashes, lengths = hash_texts(texts)
     words = [w for t in texts for w in t.split()]
     assert lengths.tolist() == [len(t.split()) for t in texts]
