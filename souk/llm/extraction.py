@@ -134,20 +134,17 @@ def page_blocks(html: str) -> list[tuple[str, str, int]]:
 
 def main_blocks(blocks: list[tuple[str, str, int]]) -> list[str]:
     """The texts of the blocks that belong to the article."""
-    if any(part == "article" for part, _, _ in blocks):
-        # The page says where its article is; what stands there and is no boilerplate belongs to it.
-        return [text for part, text, _ in blocks if part == "article"]
     labels: list[bool | None] = []
     for part, text, linked in blocks:
         words = text.lower().split()
         stops = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
         if part == "boilerplate" or linked > MANY_LINKS * len(text):
             labels.append(False)
-        elif len(text) < LONG_CHARS:
-            labels.append(None)
         else:
-            labels.append(True if stops >= MANY_STOP_WORDS else None)
-    decided = [i for i, label in enumerate(labels) if label is not None and blocks[i][0] == "open"]
+            # Standing in an article counts as much as length or stop words; two of the three decide.
+            signs = (part == "article") + (len(text) >= LONG_CHARS) + (stops >= MANY_STOP_WORDS)
+            labels.append(True if signs >= 2 else None)
+    decided = [i for i, label in enumerate(labels) if label is not None and blocks[i][0] != "boilerplate"]
     kept, after = [], 0
     for i, (part, text, _) in enumerate(blocks):
         label = labels[i]

@@ -19,6 +19,12 @@ def test_main_text_leaves_out_the_rest_of_the_page():
     assert extraction.main_blocks(extraction.page_blocks("")) == []
 
 
+def test_story_outside_the_article_tags_is_kept():
+    story = "The dog and the cat are in the house with the man who has to go to the town. " * 4
+    page = f"<div><p>{story}</p><p>{story}</p></div><article><a href=x>Another story</a></article>"
+    assert extraction.main_blocks(extraction.page_blocks(page)) == [story.strip()] * 2
+
+
 def test_archives_round_trip_with_revisits(spark, tmp_path):
     rows = [(1, "http://a.example/", "same"), (2, None, "same"), (3, "x\r\ny", None), (4, "u", ""), (5, "u", "é")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
