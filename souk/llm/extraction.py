@@ -40,7 +40,7 @@ BLOCK_TAGS = CONTAINERS | set(
     "address blockquote body caption center dd dt fieldset figcaption h1 h2 h3 h4 h5 h6 head hr html li "
     "option p pre summary tbody td tfoot th thead tr".split()
 )
-#: Words in a class, id or role that mark a container as no part of the article.
+#: Classes, ids and roles that mark a container as no part of the article.
 BOILERPLATE_NAMES = frozenset(
     """
     ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments
@@ -58,23 +58,27 @@ MARKUP = re.compile(
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 LONG_CHARS = 70
+#: Length from which a block with many stop words counts as article text even in a marked container.
+RICH_CHARS = 200
 MANY_LINKS = 0.5
 MANY_STOP_WORDS = 0.25
 
 
-def _is_boilerplate(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in BOILERPLATE_TAGS and not (tag == "header" and in_article):
-        return True
-    if tag == "main" or not attributes:
-        return False
-    names = " ".join("".join(x) for x in NAMES.findall(attributes)).lower()
-    return not BOILERPLATE_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+def _part(tag: str, attributes: str, around: str) -> str:
+    """The part of the page that a container opens within the part ``around``."""
+    if around == "boilerplate" or tag in BOILERPLATE_TAGS and not (tag == "header" and around == "article"):
+        return "boilerplate"
+    if tag != "main" and attributes:
+        names = " ".join("".join(x) for x in NAMES.findall(attributes)).lower()
+        if not BOILERPLATE_NAMES.isdisjoint(names.split()):
+            return "marked"
+    return "article" if tag in ARTICLE_TAGS else around
 
 
 def page_blocks(html: str) -> list[tuple[str, str, int]]:
     """The blocks of a page in order: part of the page, text with single spaces, linked characters.
 
-    The part is ``boilerplate``, ``article`` or ``open``. Unclosed and stray tags are tolerated.
+    The part is ``boilerplate``, ``marked`` (by a name), ``article`` or ``open``. Unclosed and stray tags are tolerated.
     """
     blocks: list[tuple[str, str, int]] = []
     inside: list[tuple[str, str]] = []
@@ -117,13 +121,7 @@ def page_blocks(html: str) -> list[tuple[str, str, int]]:
                     # An article never stands in a menu, header or form, so that one was left open.
                     while inside and inside[-1][0] in ("nav", "menu", "header", "form"):
                         inside.pop()
-                now = part()
-                if now != "boilerplate":
-                    if _is_boilerplate(tag, attributes, now == "article"):
-                        now = "boilerplate"
-                    elif tag in ARTICLE_TAGS:
-                        now = "article"
-                inside.append((tag, now))
+                inside.append((tag, _part(tag, attributes, part())))
             elif any(t == tag for t, _ in inside):
                 while inside.pop()[0] != tag:
                     pass
@@ -140,11 +138,13 @@ def main_blocks(blocks: list[tuple[str, str, int]]) -> list[str]:
         stops = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
         if part == "boilerplate" or linked > MANY_LINKS * len(text):
             labels.append(False)
+        elif part == "marked":
+            labels.append(len(text) >= RICH_CHARS and stops >= MANY_STOP_WORDS)
         else:
             # Standing in an article counts as much as length or stop words; two of the three decide.
             signs = (part == "article") + (len(text) >= LONG_CHARS) + (stops >= MANY_STOP_WORDS)
             labels.append(True if signs >= 2 else None)
-    decided = [i for i, label in enumerate(labels) if label is not None and blocks[i][0] != "boilerplate"]
+    decided = [i for i, label in enumerate(labels) if label is not None and blocks[i][0] in ("open", "article")]
     kept, after = [], 0
     for i, (part, text, _) in enumerate(blocks):
         label = labels[i]

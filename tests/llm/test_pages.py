@@ -25,6 +25,18 @@ def test_story_outside_the_article_tags_is_kept():
     assert extraction.main_blocks(extraction.page_blocks(page)) == [story.strip()] * 2
 
 
+def test_names_mark_only_what_they_name():
+    story = "The dog and the cat are in the house with the man who has to go to the town. " * 4
+    for page in (
+        f"<div class='has-sidebar'><p>{story}</p><p>Short.</p></div>",
+        f"<article class='post category-social'><p>{story}</p><p>Short.</p></article>",
+        f"<div class='widget'><article><p>{story}</p><p>Short.</p></article></div>",
+    ):
+        assert extraction.main_blocks(extraction.page_blocks(page)) == [story.strip(), "Short."]
+    page = f"<div id=share><p>{story}</p><p>Share this</p></div>"
+    assert extraction.main_blocks(extraction.page_blocks(page)) == [story.strip()]
+
+
 def test_archives_round_trip_with_revisits(spark, tmp_path):
     rows = [(1, "http://a.example/", "same"), (2, None, "same"), (3, "x\r\ny", None), (4, "u", ""), (5, "u", "é")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
