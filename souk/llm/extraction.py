@@ -31,7 +31,7 @@ STOP_WORDS = frozenset(
 )
 
 #: Elements whose whole content is no text of the page.
-SKIPPED = "script|style|noscript|template|svg|title|iframe|object|select|textarea|button|canvas"
+SKIPPED = frozenset("noscript template svg title iframe object select textarea button canvas".split())
 #: Elements that hold no article text, and those that do unless they stand inside one of the former.
 BOILERPLATE_TAGS = {"nav", "menu", "aside", "footer", "header", "form", "dialog"}
 ARTICLE_TAGS = {"article", "main"}
@@ -50,8 +50,11 @@ BOILERPLATE_NAMES = frozenset(
     """.split()
 )
 
+#: Comments, scripts and styles, whose content is no markup.
+RAW = r"<!--.*?(?:-->|\Z)|<(script|style)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+SKIPPED_TAG = re.compile(rf"{RAW}|<(/?)({'|'.join(sorted(SKIPPED))})\b([^>]*)>", re.S | re.I)
 MARKUP = re.compile(
-    rf"""<!--.*?(?:-->|\Z)|<({SKIPPED})\b[^>]*>.*?(?:</\1\s*>|\Z)"""
+    RAW +
     r"""|<(/?)([a-z][a-z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<(/?)([a-z][a-z0-9:-]*)([^>]*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""",
     re.S | re.I,
 )
@@ -75,6 +78,21 @@ def _part(tag: str, attributes: str, around: str) -> str:
     return "article" if tag in ARTICLE_TAGS else around
 
 
+def skipped_ends(html: str) -> dict[int, int]:
+    """Where each element of ``SKIPPED`` ends, by its start; those never closed are left out."""
+    ends: dict[int, int] = {}
+    started: dict[str, list[int]] = {}
+    for found in SKIPPED_TAG.finditer(html):
+        tag = (found[3] or "").lower()
+        if tag == "svg" and not found[2] and found[4].endswith("/"):
+            ends[found.start()] = found.end()
+        elif tag and not found[2]:
+            started.setdefault(tag, []).append(found.start())
+        elif started.get(tag):
+            ends[started[tag].pop()] = found.end()
+    return ends
+
+
 def page_blocks(html: str) -> list[tuple[str, str, int]]:
     """The blocks of a page in order: part of the page, text with single spaces, linked characters.
 
@@ -84,13 +102,14 @@ def page_blocks(html: str) -> list[tuple[str, str, int]]:
     inside: list[tuple[str, str]] = []
     pieces: list[str] = []
     linked, in_link, at = 0, False, 0
+    ends, skipping = skipped_ends(html), False
 
     def part() -> str:
         return inside[-1][1] if inside else "open"
 
     def take(text: str) -> None:
         nonlocal linked
-        if text:
+        if text and not skipping:
             text = unescape(text) if "&" in text else text
             pieces.append(text)
             linked += len(text) * in_link
@@ -103,16 +122,22 @@ def page_blocks(html: str) -> list[tuple[str, str, int]]:
         pieces.clear()
         linked = 0
 
-    for found in MARKUP.finditer(html):
+    while found := MARKUP.search(html, at):
         take(html[at : found.start()])
         at = found.end()
         tag = (found[3] or found[6] or "").lower()
         closing, attributes = found[2] or found[5], found[4] or found[7] or ""
-        if tag == "a":
+        if tag in SKIPPED:
+            if not closing:
+                # One that is never closed ends at the next block.
+                at = ends.get(found.start(), at)
+                skipping = skipping or found.start() not in ends
+        elif tag == "a":
             in_link = not closing
         elif tag == "br":
             pieces.append(" ")
-        elif tag in BLOCK_TAGS:
+        elif tag in BLOCK_TAGS and not (skipping and tag == "option"):
+            skipping = False
             close_block()
             if tag not in CONTAINERS:
                 continue

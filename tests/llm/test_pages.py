@@ -37,6 +37,13 @@ def test_names_mark_only_what_they_name():
     assert extraction.main_blocks(extraction.page_blocks(page)) == [story.strip()]
 
 
+def test_unclosed_elements_do_not_swallow_the_story():
+    story = "The dog and the cat are in the house with the man who has to go to the town. " * 4
+    for start in ("<svg class=icon />", "<button>Menu", "<select><option>One<option>Two", "<svg><path d=x>"):
+        page = f"{start}<p>{story}</p><button><div>Send</div></button><svg><title>Icon</title></svg><p>End.</p>"
+        assert extraction.main_blocks(extraction.page_blocks(page)) == [story.strip(), "End."]
+
+
 def test_archives_round_trip_with_revisits(spark, tmp_path):
     rows = [(1, "http://a.example/", "same"), (2, None, "same"), (3, "x\r\ny", None), (4, "u", ""), (5, "u", "é")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
