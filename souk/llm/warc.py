@@ -1,6 +1,7 @@
 """WARC archives of captured pages: a writer that stores equal payloads once, and a salvage reader.
 
-Every record is a gzip member of its own. The reader checks each record's length and digests; where
+Every record is written as a gzip member of its own; the reader also takes members that hold several
+records, and records that are not compressed. It checks each record's length and digests; where
 a check fails, it searches for the next member or version line that starts a valid record, goes on
 from there, and reports the bytes in between as a quarantined gap.
 """
@@ -14,6 +15,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
+from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -167,20 +169,33 @@ def parse_record(data: bytes) -> tuple[dict, int]:
     }, start + size + 4
 
 
+def member_records(content: bytes) -> Iterator[dict]:
+    """What ``read_records`` finds in a decompressed member; ValueError if there is no valid record."""
+    found, head = read_records(content), []
+    for record in found:
+        head.append(record)
+        if record["record_type"] != "quarantined":
+            return chain(head, found)
+    raise ValueError(head[0]["problem"] if head else "no version line")
+
+
 def read_records(data: bytes) -> Iterator[dict]:
-    """Every valid record of an archive, and a ``quarantined`` row for each run of bytes without one."""
+    """Every valid record of an archive, and a ``quarantined`` row for each run of bytes without one.
+
+    ``start`` and ``end`` are places in ``data``; what stands in a gzip member has those of the member.
+    """
     at, gap, problem = 0, None, None
     while at < len(data):
         try:
             if data.startswith(MEMBER, at):
                 member = zlib.decompressobj(wbits=31)
-                record, _ = parse_record(member.decompress(memoryview(data)[at:]))
+                records = member_records(member.decompress(memoryview(data)[at:]))
                 if not member.eof:
                     raise ValueError("member does not end")
                 end = len(data) - len(member.unused_data)
             else:
                 record, size = parse_record(data[at:] if VERSION.match(data, at) else b"")
-                end = at + size
+                records, end = [record], at + size
         except (ValueError, zlib.error) as failure:
             if gap is None:
                 gap, problem = at, str(failure)
@@ -190,7 +205,8 @@ def read_records(data: bytes) -> Iterator[dict]:
         if gap is not None:
             yield {"record_type": "quarantined", "start": gap, "end": at, "problem": problem}
             gap = None
-        yield record | {"start": at, "end": end}
+        for record in records:
+            yield record | {"start": at, "end": end}
         at = end
     if gap is not None:
         yield {"record_type": "quarantined", "start": gap, "end": len(data), "problem": problem}

@@ -67,6 +67,19 @@ def test_reader_goes_on_after_damage():
         assert (found[1]["start"], found[1]["end"]) == (len(parts[0]), len(parts[0]) + len(parts[1]))
 
 
+def test_reader_finds_all_records_of_a_member():
+    import gzip
+
+    records = [warc.record_bytes(i, "u", b"text %d" % i, None, "2024-01-01T00:00:00Z") for i in range(4)]
+    whole = gzip.compress(b"".join(records))
+    assert [r["page_id"] for r in warc.read_records(whole + whole)] == [0, 1, 2, 3] * 2
+    # Made-up damage: the second record loses its end.
+    found = list(warc.read_records(gzip.compress(records[0] + records[1][:-30] + records[2] + b"rest")))
+    assert [(r["record_type"], r.get("page_id")) for r in found] == [
+        ("response", 0), ("quarantined", None), ("response", 2), ("quarantined", None),
+    ]
+
+
 def test_captures_meet_the_entries_of_their_time(spark):
     day = lambda n: datetime(2024, 1, n)
     changes = [("a.example", "block", "add", day(2)), ("a.example", "block", "remove", day(5)), ("a.example/ok/", "allow", "add", day(1))]
