@@ -36,6 +36,8 @@ COMMON_FROM = 4
 
 #: Most elements that a block of a family holds on each of its two sides.
 BLOCK_ELEMENTS = 500_000
+#: Sets that a block holds on each side on average; comparing takes memory for each pair of them.
+BLOCK_SETS = 2_000
 
 #: Segments for each one that may differ.
 SLACK = 2.2
@@ -163,6 +165,22 @@ def family_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return links
 
 
+def family_blocks(sized: DataFrame) -> DataFrame:
+    """(doc_id, family, low, high): the blocks in which each set of ``sized`` (set_id, family, doc_id, n) is compared.
+
+    Every two sets of a family meet in a block, and no block outgrows a task, whether a family has
+    many elements or many sets.
+    """
+    needed = F.greatest(F.ceil(F.sum("n") / BLOCK_ELEMENTS), F.ceil(F.count("*") / BLOCK_SETS))
+    blocks = sized.groupBy("family").agg(needed.cast("int").alias("blocks"))
+    return (
+        sized.join(blocks, "family")
+        .withColumn("side", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("doc_id", "family", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"))
+    )
+
+
 def similar_groups(
     df: DataFrame, size: int = 4, percent: int = 85, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -200,14 +218,7 @@ def similar_groups(
 
     # One document stands for each set in a family. Only its text moves, and only once per family.
     sets = described.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n"))
-    sized = members.join(sets, "set_id")
-    blocks = sized.groupBy("family").agg(F.ceil(F.sum("n") / BLOCK_ELEMENTS).cast("int").alias("blocks"))
-    placed = (
-        sized.join(blocks, "family")
-        .withColumn("side", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("doc_id", "family", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"))
-    )
+    placed = family_blocks(members.join(sets, "set_id"))
 
     def compare(family: pa.Table) -> pa.Table:
         found = list(shingle_sets([x or "" for x in family["text"].to_pylist()], size))

@@ -56,6 +56,13 @@ def test_similar_groups_match_brute_force(docs):
     assert {d: got[d] for d in root} == {d: (len(sets[d]), root[d]) for d in root}
 
 
+def test_families_of_many_short_texts_are_spread(spark):
+    sized = spark.range(20_000).selectExpr("id AS set_id", "0L AS family", "id AS doc_id", "7L AS n")
+    blocks = similar.family_blocks(sized).groupBy("family", "low", "high").count().collect()
+    assert len(blocks) == 55
+    assert max(b["count"] for b in blocks) < 2.2 * similar.BLOCK_SETS
+
+
 def test_repeats_match_brute_force(docs):
     order = sorted(_rows(), key=lambda r: (r[0] is None, r[0]))
     seen, want = set(), {}
