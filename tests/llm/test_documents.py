@@ -134,6 +134,27 @@ def test_leaks_are_found_and_clean_documents_are_not(spark, data_dir):
     assert len(got - want) <= 0.1 * len(want) + 1
 
 
+def test_copies_of_thousands_of_items_are_candidates():
+    """A space too small for the benchmark loses no item."""
+    rng = random.Random(5)
+    common = [f"common{i}" for i in range(50)]
+    texts = [[rng.choice(common) if rng.random() < 0.5 else f"word{rng.randrange(20_000)}" for _ in range(400)] for _ in range(300)]
+    items = []
+    for item in range(3000):
+        at = rng.randrange(360)
+        copied = texts[item % 300][at : at + 40]
+        # A made-up paraphrase: every fifth word is another one.
+        copied[::5] = [f"other{item}x{i}" for i in range(8)]
+        items.append((item, " ".join(copied), None))
+    hashes, lengths = hash_texts([" ".join(words).encode() for words in texts])
+    frequency = np.bincount(leaks.as_features(hashes), minlength=leaks.FEATURES)
+    space = np.random.default_rng(0).standard_normal((leaks.FEATURES, 128)).astype(np.float32) / 128
+    space[:, -1] = 1
+    text, start, item = leaks.Items.read(items, space, frequency).rare.near(hashes, lengths)
+    assert {(i % 300, i) for i in range(3000)} <= set(zip(text.tolist(), item.tolist(), strict=True))
+    assert (start < 400).all()
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("doc_id = -1")
     assert similar.similar_groups(none).count() == 0
