@@ -21,8 +21,9 @@ def replaced_schema(schema: T.StructType, fields: list[T.StructField]) -> T.Stru
 
 
 def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The rows of a batch in order, in parts of about ``most`` bytes of text or binary ``column``."""
-    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_pylist()
+    """The rows of a batch in order, in parts of about ``most`` bytes of text, or as many list elements, of ``column``."""
+    length = pc.list_value_length if pa.types.is_list(batch.column(column).type) else pc.binary_length
+    sizes = pc.fill_null(length(batch.column(column)), 0).to_pylist()
     start, held = 0, 0
     for end, size in enumerate(sizes, 1):
         held += size
