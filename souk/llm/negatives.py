@@ -24,7 +24,8 @@ from souk.sources.storage import checkpoint_dir
 #: Components that a block of candidates, and one of anchors, holds on average.
 CANDIDATE_COMPONENTS = 1 << 18
 ANCHOR_COMPONENTS = 1 << 20
-#: Entries of each list read before the first look at the threshold; then as many again as so far.
+#: Entries of each list that the first anchor of a block reads before it looks at the threshold. Later ones
+#: begin with about as many as the anchor before them needed. Each then reads as many again as so far.
 FIRST_DEPTH = 64
 #: Whole components are kept within this on both sides, so that scores fit into 64 bits.
 LARGEST = 1 << 22
@@ -47,37 +48,38 @@ class SortedLists:
         table = table.sort_by("vec_id")
         self.ids, self.labels = (table[c].to_numpy() for c in ("vec_id", "label"))
         self.vectors = matrix(table["vector"], width)
-        self.order = np.argsort(self.vectors, axis=0, kind="stable").astype(np.int32)
+        self.order = np.argsort(self.vectors.T, axis=1, kind="stable")
+        self.depth = FIRST_DEPTH
 
     def best(self, anchor: np.ndarray, allowed: np.ndarray, low: np.ndarray, high: np.ndarray, k: int) -> list[tuple]:
         """For each window from ``low`` to ``high``, scores and rows of its ``k`` best ``allowed`` candidates."""
         n, up, down = len(self.ids), np.flatnonzero(anchor > 0), np.flatnonzero(anchor < 0)
-        unread = np.ones(n, bool)
+        unread, worst = np.ones(n, bool), min(low, default=0)
         kept = [(np.zeros(0), np.zeros(0, np.int64))] * len(low)
-        depth, ahead = 0, min(FIRST_DEPTH, n)
+        depth, end = 0, self.depth
         while depth < n:
-            end = min(depth + ahead, n)
-            met = np.zeros(n, bool)
-            met[self.order[n - end : n - depth, up]] = True
-            met[self.order[depth:end, down]] = True
-            if end == n:
-                met[:] = True
-            new = np.flatnonzero(met & unread)
+            end = min(end, n)
+            met = np.append(self.order[up, n - end : n - depth], self.order[down, depth:end])
+            new = np.flatnonzero((np.bincount(met, minlength=n) > 0) & unread) if end < n else np.flatnonzero(unread)
             unread[new] = False
-            new = new[allowed[new]]
-            scores = self.vectors[new] @ anchor
-            last = np.append(self.vectors[self.order[n - end, up], up], self.vectors[self.order[end - 1, down], down])
+            # Where most rows are new, picking them out would take longer than scoring all.
+            scores = (self.vectors @ anchor)[new] if len(new) > n // 2 else self.vectors[new] @ anchor
+            useful = allowed[new] & (scores >= worst)
+            new, scores = new[useful], scores[useful]
+            last = np.append(self.vectors[self.order[up, n - end], up], self.vectors[self.order[down, end - 1], down])
             threshold = last @ np.append(anchor[up], anchor[down])
-            done = True
+            self.depth = end if depth else max(FIRST_DEPTH, end * 3 // 4)
+            done, worst = True, np.inf
             for i in range(len(low)):
                 inside = (scores >= low[i]) & (scores <= high[i])
                 score, row = (np.concatenate(x) for x in zip(kept[i], (scores[inside], new[inside])))
                 first = np.lexsort((row, -score))[:k]
                 kept[i] = score[first], row[first]
-                done &= threshold < (score[first[-1]] if len(first) == k else low[i])
+                needed = score[first[-1]] if len(first) == k else low[i]
+                done, worst = done and threshold < needed, min(worst, needed)
             if done:
                 break
-            depth = ahead = end
+            depth, end = end, 2 * end
         return kept
 
 
