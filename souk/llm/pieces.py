@@ -31,7 +31,7 @@ from souk.llm.arrow import strings, with_arrow_columns
 SPACE = "▁"
 
 #: Words, and pairs of pieces, that a Python worker keeps; beyond it each store starts anew.
-WORDS_KEPT = 300_000
+WORDS_KEPT = 600_000
 PAIRS_KEPT = 1_000_000
 
 #: The model in the folder that TOKENIZER_DIR names, used where no path is given.
@@ -56,11 +56,16 @@ def word_pattern(pieces: Iterable[str]) -> str:
     return rf"{SPACE}*[{letters}]+|{SPACE}*[^{letters}{SPACE}]+|{SPACE}+"
 
 
+@lru_cache(maxsize=2)
+def library(path: str) -> sentencepiece.SentencePieceProcessor:
+    return sentencepiece.SentencePieceProcessor(model_file=path)
+
+
 class Pieces:
     """The pieces of a BPE model with byte fallback and without symbols of the user's own."""
 
     def __init__(self, path: str) -> None:
-        self.library = sentencepiece.SentencePieceProcessor(model_file=path)
+        self.library = library(path)
         ids = range(self.library.get_piece_size())
         self.byte_ids = [self.library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         if not all(map(self.library.is_byte, self.byte_ids)):
@@ -153,9 +158,8 @@ class Pieces:
             self.after.clear()
             self.pairs = 0
         words, known = self.words.findall(self.library.normalize(text)), self.known
-        for word in words:
-            if word not in known:
-                known[word] = self.encode_word(word)
+        for word in set(words).difference(known):
+            known[word] = self.encode_word(word)
         return b"".join(map(known.__getitem__, words))
 
 
@@ -186,8 +190,8 @@ def decode_pieces(df: DataFrame, model_path: str, ids: str = "piece_ids") -> Dat
     """Add ``decoded``, the text that the library gives for the ids; none for NULL or no ids."""
 
     def compute(batch: pa.RecordBatch) -> list:
-        decode = pieces(model_path).library.decode
-        return [[decode(x) if x else "" for x in batch.column(ids).to_pylist()]]
+        decode = library(model_path).decode
+        return [[decode(x.values.to_pylist()) if x.is_valid and len(x) else "" for x in batch.column(ids)]]
 
     return with_arrow_columns(df, ids, [T.StructField("decoded", T.StringType())], compute)
 
