@@ -52,7 +52,7 @@ def full_refresh_cycle(spark: SparkSession, base_path: str, as_of: datetime | No
     t = read_tables(spark, base_path, ALL_TABLES)
     report: list[DataFrame] = []
 
-    loaded = storage.commit_and_read(spark, root, load_model(spark, {n: t[n] for n in MODEL_TABLES}, stamp, root))
+    loaded = load_model(spark, {n: t[n] for n in MODEL_TABLES}, stamp, root)
     report += [_row_count(df, "load", name) for name, df in loaded.items() if not name.startswith("keys_")]
 
     for name, (build, key, null_safe) in VIEW_KEYS.items():

@@ -76,6 +76,39 @@ def write_version(df: DataFrame, root: str, name: str, partition_by: list[str] |
     return version
 
 
+class StaleVersionError(RuntimeError):
+    """A table that an update was derived from has changed since it was read; nothing is committed."""
+
+
+class Update:
+    """New versions of several tables that become current together, derived from the tables' current ones."""
+
+    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
+        self.spark = spark
+        self.root = root or storage_root(spark)
+        self.read: dict[str, str | None] = {}
+        self.written: dict[str, str] = {}
+
+    def current(self, name: str) -> DataFrame | None:
+        """The current version of ``name``, always the one that this update read first."""
+        if name not in self.read:
+            self.read[name] = current_version(self.spark, self.root, name)
+        version = self.read[name]
+        return None if version is None else self.spark.read.parquet(version_path(self.root, name, version))
+
+    def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+        """Write the next version of ``name`` and read it back."""
+        self.written[name] = write_version(df, self.root, name, partition_by)
+        return self.spark.read.parquet(version_path(self.root, name, self.written[name]))
+
+    def commit(self) -> None:
+        """Make all written versions current, unless another job has replaced one that this update read."""
+        changed = [n for n in self.written if n in self.read and current_version(self.spark, self.root, n) != self.read[n]]
+        if changed:
+            raise StaleVersionError(f"changed since they were read: {', '.join(changed)}")
+        commit(self.spark, self.root, self.written)
+
+
 def commit(spark: SparkSession, root: str, versions: dict[str, str]) -> None:
     """Make the given table versions current in one step.
 
