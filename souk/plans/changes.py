@@ -4,16 +4,26 @@ actions, re-keying with cascade, and stable surrogate keys.
 Parquet files are immutable, so every change writes new versions of the
 touched tables and makes them current in one commit; a job that stops before
 its commit changes nothing, and rerunning it produces the same rows.
+
+Each change is a function from tables to tables. The jobs apply it to the raw
+tables and keep the results apart under :func:`changed_root`, so that they never
+replace the loaded model. :func:`change_model` applies it to that model, whose
+surrogate keys and audit times stay.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from souk import model
 from souk.operators.keys import KEY_TEXT, assign_surrogate_keys, key_table
+from souk.operators.tagging import Reference, attach_found
 from souk.plans.documents import run_time
 from souk.sources import storage
 from souk.sources.tables import read_tables
@@ -21,6 +31,35 @@ from souk.sources.tables import read_tables
 MILESTONE_TEXTS = ["order_approved_at", "order_delivered_carrier_date", "order_delivered_customer_date"]
 
 
+def changed_root(spark: SparkSession) -> str:
+    """Where the changed versions of the raw tables are kept."""
+    return f"{storage.storage_root(spark)}/changed"
+
+
+def change_model(
+    spark: SparkSession, change: Callable[[dict[str, DataFrame]], dict[str, DataFrame]], root: str | None = None
+) -> dict[str, DataFrame]:
+    """Apply ``change`` to the tables of the loaded model and make its results current together.
+
+    ``change`` gets the loaded tables by name and returns those that it changes. Nothing is committed if
+    another job has replaced one of these meanwhile.
+    """
+    update = storage.Update(spark, root)
+    tables = {name: update.current(name) for name in model.NATURAL_KEYS}
+    missing = [name for name, table in tables.items() if table is None]
+    if missing:
+        raise ValueError(f"no model is loaded: {', '.join(missing)} missing")
+    written = {name: update.write(name, df) for name, df in change(tables).items()}
+    update.commit()
+    return written
+
+
+def _touched(df: DataFrame, changed: F.Column, as_of: datetime | None) -> F.Column:
+    """``as_of`` as update time of changed rows; the others keep theirs, if the table has any."""
+    before = F.col("updated_at") if "updated_at" in df.columns else F.lit(None)
+    return F.when(changed, _ts(as_of)).otherwise(before).alias("updated_at")
+
+
 def _ts(as_of: datetime | None) -> F.Column:
     return F.lit(run_time(as_of)).cast("timestamp")
 
@@ -80,15 +119,21 @@ def _count(df: DataFrame, name: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
 
 
+def without_orders(t: dict[str, DataFrame], status: str) -> dict[str, DataFrame]:
+    """Orders without those in ``status``, and their items, payments and reviews without those of these orders."""
+    is_doomed = F.col("order_status") == F.lit(status)
+    doomed = t["shop_orders"].where(is_doomed).select("order_id").distinct()
+    kept = {"shop_orders": t["shop_orders"].where(~F.coalesce(is_doomed, F.lit(False)))}
+    for child in ["order_items", "order_payments", "order_reviews"]:
+        kept[child] = t[child].join(doomed, "order_id", "left_anti").select(t[child].columns)
+    return kept
+
+
 def delete_orders_cascade(spark: SparkSession, base_path: str, status: str = "canceled") -> DataFrame:
     """Delete orders with ``status`` and every item, payment and review of them; report row counts."""
     names = ["shop_orders", "order_items", "order_payments", "order_reviews"]
     t = read_tables(spark, base_path, names)
-    doomed = t["shop_orders"].where(F.col("order_status") == F.lit(status)).select("order_id").distinct()
-    kept = {"shop_orders": t["shop_orders"].where(~F.coalesce(F.col("order_status") == F.lit(status), F.lit(False)))}
-    for child in names[1:]:
-        kept[child] = t[child].join(doomed, "order_id", "left_anti")
-    written = storage.publish_together(spark, kept)
+    written = storage.publish_together(spark, without_orders(t, status), changed_root(spark))
     before = [_count(t[n], n) for n in names]
     after = [_count(written[n], n).withColumnRenamed("rows", "rows_after") for n in names]
     b = before[0]
@@ -113,7 +158,7 @@ def delete_customers_restricted(spark: SparkSession, base_path: str) -> DataFram
         "customer_id", F.when(F.col("_blocked"), "blocked").otherwise("deleted").alias("outcome")
     )
     deleted = decided.where(F.col("outcome") == "deleted").select("customer_id")
-    storage.publish(spark, customers.join(deleted, "customer_id", "left_anti"), "customers")
+    storage.publish(spark, customers.join(deleted, "customer_id", "left_anti"), "customers", root=changed_root(spark))
     return decided
 
 
@@ -132,7 +177,7 @@ def delete_listings_restricted(spark: SparkSession, base_path: str) -> DataFrame
             F.when(F.col("items").isNull(), "deleted").otherwise("blocked").alias("outcome"),
             F.coalesce("items", F.lit(0)).cast("bigint").alias("items"),
         ))
-    storage.publish_together(spark, kept)
+    storage.publish_together(spark, kept, changed_root(spark))
     return reports[0].unionByName(reports[1])
 
 
@@ -154,7 +199,7 @@ def delete_category_set_null(
             F.when(F.col("_gone"), _ts(as_of)).alias("updated_at"),
         )
     )
-    written = storage.publish_together(spark, {"category_translation": remaining, "products": products})
+    written = storage.publish_together(spark, {"category_translation": remaining, "products": products}, changed_root(spark))
     return written["products"].where(F.col("updated_at").isNotNull()).select(
         "product_id", "product_category_name", "category_ref", "updated_at"
     )
@@ -181,12 +226,66 @@ def rekey_sellers_cascade(
           for c in t["order_items"].columns],
         F.when(F.col("new_seller_id").isNotNull(), _ts(as_of)).alias("updated_at"),
     )
-    storage.publish_together(spark, {"sellers": sellers, "order_items": items})
+    storage.publish_together(spark, {"sellers": sellers, "order_items": items}, changed_root(spark))
     return moved.where(F.col("old_seller_id").isNotNull()).select(
         "order_id", "order_item_id", "old_seller_id", "new_seller_id", _ts(as_of).alias("updated_at")
     )
 
 
+def with_prefix(
+    t: dict[str, DataFrame], prefix: str, as_of: datetime | None = None
+) -> tuple[dict[str, DataFrame], DataFrame]:
+    """All tables with ``prefix`` before every ID, and the child rows that changed for each relation and old ID.
+
+    Every relation of the model is followed. A child that refers to no parent keeps its value. Of each
+    parent only the distinct IDs meet the children.
+    """
+    changed, reports = {}, []
+    for name in model.NATURAL_KEYS:
+        df = t[name]
+        own = {r.parent_column for r in model.RELATIONS if r.parent == name}
+        hit = {c: F.col(c).isNotNull() for c in own}
+        for r in (r for r in model.RELATIONS if r.child == name):
+            ref = Reference(r.column, t[r.parent], r.parent_column, r.name)
+            df = attach_found(df, ref)
+            hit[r.column] = F.coalesce(F.col(ref.flag), F.lit(False))
+        moved = {c: F.when(is_hit, F.concat(F.lit(prefix), c)).otherwise(F.col(c)).alias(c) for c, is_hit in hit.items()}
+        for r in (r for r in model.RELATIONS if r.child == name):
+            reports.append(df.where(hit[r.column]).groupBy(F.col(r.column).alias("old_id")).agg(
+                F.count(F.lit(1)).alias("child_rows")
+            ).select(F.lit(f"{name}.{r.column}").alias("relation"), "old_id", F.concat(F.lit(prefix), "old_id").alias("new_id"), "child_rows"))
+        columns = [moved.get(c, F.col(c)) for c in t[name].columns if c != "updated_at"]
+        changed[name] = df.select(*columns, _touched(t[name], reduce(or_, hit.values()), as_of))
+    return changed, reduce(DataFrame.unionByName, reports)
+
+
+def rekey_model_cascade(
+    spark: SparkSession, base_path: str, as_of: datetime | None = None, prefix: str = "s1-"
+) -> DataFrame:
+    """Put a shop's prefix before every ID of the eight tables, so that two shops' data can be merged without clashes."""
+    changed, report = with_prefix(read_tables(spark, base_path, list(model.NATURAL_KEYS)), prefix, as_of)
+    storage.publish_together(spark, changed, changed_root(spark))
+    return report
+
+
+def order_status_history(spark: SparkSession, base_path: str) -> DataFrame:
+    """The change feed as one row for each time that an order spent in a status, with its start and end.
+
+    Copies of a change count once, and of an order's changes at one moment the last. Neighbouring
+    changes to the same status are one interval.
+    """
+    changes = read_tables(spark, base_path, ["order_changes"])["order_changes"]
+    moments = changes.groupBy("order_id", "changed_at").agg(F.max(F.struct("change_id", "order_status")).alias("last"))
+    in_order = Window.partitionBy("order_id").orderBy("changed_at")
+    status = F.col("last.order_status")
+    starts = moments.withColumn("repeats", F.lag(status).over(in_order).eqNullSafe(status) & F.lag(F.lit(1)).over(in_order).isNotNull())
+    history = starts.where(~F.col("repeats")).select(
+        "order_id", status.alias("order_status"), F.col("changed_at").alias("valid_from"),
+        F.lead("changed_at").over(in_order).alias("valid_to"),
+    )
+    return storage.publish(spark, history, "order_status_history", key=["order_id", "valid_from"])
+
+
 def assign_customer_keys(spark: SparkSession, base_path: str) -> DataFrame:
     """Stable surrogate keys for every customer ID, extending the key table that the model load uses too."""
     customers = read_tables(spark, base_path, ["customers"])["customers"].select(F.col("customer_id").alias(KEY_TEXT))
@@ -251,3 +350,17 @@ REKEY_SELLERS_CASCADE_SQL = """
 SELECT i.order_id, i.order_item_id, i.seller_id AS old_seller_id, 'rj-' || i.seller_id AS new_seller_id
 FROM order_items i WHERE i.seller_id IN (SELECT seller_id FROM sellers WHERE seller_state = 'RJ')
 """
+
+REKEY_MODEL_CASCADE_SQL = " UNION ALL ".join(
+    f"SELECT '{r.child}.{r.column}' AS relation, {r.column} AS old_id, 's1-' || {r.column} AS new_id, COUNT(*) AS child_rows "
+    f"FROM {r.child} WHERE {r.column} IN (SELECT {r.parent_column} FROM {r.parent}) GROUP BY {r.column}"
+    for r in model.RELATIONS
+)
+
+ORDER_STATUS_HISTORY_SQL = """
+WITH m AS (SELECT order_id, changed_at, arg_max(order_status, change_id) AS s FROM order_changes GROUP BY 1, 2),
+p AS (SELECT *, lag(s) OVER w AS before, row_number() OVER w AS n FROM m WINDOW w AS (PARTITION BY order_id ORDER BY changed_at))
+SELECT order_id, s AS order_status, changed_at AS valid_from,
+       lead(changed_at) OVER (PARTITION BY order_id ORDER BY changed_at) AS valid_to
+FROM p WHERE n = 1 OR s IS DISTINCT FROM before
+"""

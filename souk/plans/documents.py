@@ -19,6 +19,8 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -455,9 +457,39 @@ def publish_collection(
     return published
 
 
+#: Times in exports keep their microseconds.
+JSON_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+
 def export_json(docs: DataFrame, path: str) -> None:
     """Write documents as JSON lines, keeping NULL fields; JSON text columns stay text."""
-    docs.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
+    docs.write.mode("errorifexists").options(ignoreNullFields="false", **JSON_TIMES).json(path)
+
+
+class ExportError(RuntimeError):
+    """An export doesn't read back equal to its collection."""
+
+
+def export_collections(spark: SparkSession, base_path: str, as_of: datetime | None = None) -> DataFrame:
+    """Publish the six document collections, export each as JSON lines and return the lines with their keys.
+
+    Every export is read back with its collection's types and compared with it, document for document. A
+    difference fails the job.
+    """
+    root, parts = storage.storage_root(spark), []
+    for name, (publish, key) in EXPORTED.items():
+        docs = publish(spark, base_path, as_of)
+        path = f"{root}/exports/{name}/version={storage.new_version()}"
+        export_json(docs, path)
+        again = spark.read.schema(docs.schema).options(**JSON_TIMES).json(path)
+        differing = docs.exceptAll(again).unionAll(again.exceptAll(docs)).limit(1).count()
+        if differing:
+            raise ExportError(f"{name} reads back differently from {path}")
+        types = ", ".join(f"{k} string" for k in key)
+        parts.append(spark.read.text(path).select(
+            F.lit(name).alias("collection"), F.concat_ws(":", *[F.from_json("value", types)[k] for k in key]).alias("document_key"), F.col("value").alias("document"),
+        ))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def publish_product_catalog(spark: SparkSession, base_path: str, as_of: datetime | None = None) -> DataFrame:
@@ -502,6 +534,17 @@ def publish_order_timeline(spark: SparkSession, base_path: str, as_of: datetime
     return publish_collection(spark, docs, "order_timeline", ["order_id"], TIMELINE_VALIDATOR)
 
 
+#: The publishing job and the key of each exported collection.
+EXPORTED = {
+    "product_catalog": (publish_product_catalog, ["product_id"]),
+    "customer_profiles": (publish_customer_profiles, ["customer_id"]),
+    "seller_performance": (publish_seller_performance, ["seller_id"]),
+    "geo_analytics": (publish_geo_analytics, ["geo_key"]),
+    "review_documents": (publish_review_documents, ["review_id", "order_id"]),
+    "order_timeline": (publish_order_timeline, ["order_id"]),
+}
+
+
 # Reference SQL (DuckDB dialect) for the document bodies, without updated_at.
 _P = parsed_time_sql("order_purchase_timestamp")
 

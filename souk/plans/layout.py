@@ -12,15 +12,19 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from souk.functions.times import month_label, parse_ts
+from souk.plans.common import parsed_time_sql
 from souk.sources import storage
 from souk.sources.tables import read_table, read_tables
 
 COORD = "decimal(10,7)"
 
+#: Purchase times within these have partitions of their own.
+BOUNDS = datetime(2021, 1, 1), datetime(2024, 1, 1)
+
 
 def rounded_mean(unscaled_sum: str, count: str, scale: int, type_: str) -> F.Column:
     """sum / count rounded half up (away from zero) to ``scale`` decimals, in exact integer arithmetic.
@@ -98,6 +102,47 @@ def attach_geolocation(spark: SparkSession, base_path: str) -> DataFrame:
     )
 
 
+def _places(t: dict[str, DataFrame], table: str, prefix: str) -> DataFrame:
+    """Every row of ``table`` with the consolidated coordinates of its zip prefix, NULL where there are no samples."""
+    geo = consolidate_geolocation(t["geolocation"]).select(
+        F.col("geolocation_zip_code_prefix").alias(f"{prefix}_zip_code_prefix"), "geolocation_lat", "geolocation_lng"
+    )
+    return t[table].join(geo, f"{prefix}_zip_code_prefix", "left").select(*t[table].columns, "geolocation_lat", "geolocation_lng")
+
+
+def distance_km(lat_a: F.Column, lng_a: F.Column, lat_b: F.Column, lng_b: F.Column) -> F.Column:
+    """Great-circle distance between two points in degrees, on a sphere of radius 6371 km."""
+    a, b = F.radians(lat_a.cast("double")), F.radians(lat_b.cast("double"))
+    half = F.pow(F.sin((b - a) / 2), 2) + F.cos(a) * F.cos(b) * F.pow(F.sin(F.radians((lng_b - lng_a).cast("double")) / 2), 2)
+    # Rounding can take opposite points past 1.
+    return 2 * 6371 * F.asin(F.sqrt(F.when(half > 1, 1.0).otherwise(half)))
+
+
+def shipping_routes(spark: SparkSession, base_path: str) -> DataFrame:
+    """Items, mean distance, freight and delivery days for each pair of a seller's and a customer's state.
+
+    The sellers are also written with their coordinates. Coordinates are consolidated to one point for
+    each zip prefix before any join, so that its samples never multiply items.
+    """
+    t = read_tables(spark, base_path, ["order_items", "shop_orders", "customers", "sellers", "geolocation"])
+    sellers = storage.publish(spark, _places(t, "sellers", "seller"), "sellers_located")
+    point = lambda side: F.struct(F.col("geolocation_lat").alias("lat"), F.col("geolocation_lng").alias("lng")).alias(side)
+    days = (F.unix_micros(parse_ts("order_delivered_customer_date").cast("timestamp"))
+            - F.unix_micros(parse_ts("order_purchase_timestamp").cast("timestamp"))) / 86_400_000_000
+    orders = t["shop_orders"].select("order_id", "customer_id", days.alias("days"))
+    shipped = (
+        t["order_items"].select("order_id", "seller_id", "freight_value")
+        .join(orders, "order_id")
+        .join(_places(t, "customers", "customer").select("customer_id", "customer_state", point("to")), "customer_id")
+        .join(sellers.select("seller_id", "seller_state", point("from")), "seller_id")
+    )
+    distance = distance_km(F.col("from.lat"), F.col("from.lng"), F.col("to.lat"), F.col("to.lng"))
+    return shipped.groupBy("seller_state", "customer_state").agg(
+        F.count(F.lit(1)).alias("items"), F.avg(distance).alias("avg_distance_km"),
+        F.avg(F.col("freight_value").cast("double")).alias("avg_freight"), F.avg("days").alias("avg_delivery_days"),
+    )
+
+
 def period_of(ts: F.Column, grain: str, start: datetime, end: datetime) -> F.Column:
     """'yyyy-MM' (month) or 'yyyy' (year) for times in [start, end); 'default' otherwise."""
     label = month_label(ts) if grain == "month" else F.date_format(ts, "yyyy")
@@ -109,7 +154,7 @@ def write_orders_by_month(
     spark: SparkSession,
     base_path: str,
     grain: str = "month",
-    bounds: tuple[datetime, datetime] = (datetime(2021, 1, 1), datetime(2024, 1, 1)),
+    bounds: tuple[datetime, datetime] = BOUNDS,
     path: str | None = None,
 ) -> DataFrame:
     """Write orders into purchase-period partitions and report rows per written partition.
@@ -141,19 +186,55 @@ def write_orders_by_month(
     return spark.createDataFrame([tuple(r) for r in report], "period string, orders bigint")
 
 
-def read_orders_in_period(spark: SparkSession, path: str, start: datetime, end: datetime) -> DataFrame:
-    """Orders of a month-partitioned layout purchased in [start, end); only the covering partitions are read."""
-    months = []
+def periods_between(start: datetime, end: datetime, bounds: tuple[datetime, datetime] = BOUNDS) -> list[str]:
+    """The monthly partitions that can hold purchases in [start, end)."""
+    periods = ["default"] if start < bounds[0] or end > bounds[1] else []
     y, m = start.year, start.month
     while datetime(y, m, 1) < end:
-        months.append(f"{y:04d}-{m:02d}")
+        periods.append(f"{y:04d}-{m:02d}")
         y, m = (y + 1, 1) if m == 12 else (y, m + 1)
+    return periods
+
+
+def _purchased_between(start: datetime, end: datetime) -> F.Column:
     ts = parse_ts("order_purchase_timestamp")
-    return (
-        spark.read.parquet(path)
-        .where(F.col("period").isin(months))
-        .where((ts >= F.lit(start).cast("timestamp_ntz")) & (ts < F.lit(end).cast("timestamp_ntz")))
+    return (ts >= F.lit(start).cast("timestamp_ntz")) & (ts < F.lit(end).cast("timestamp_ntz"))
+
+
+def read_orders_in_period(spark: SparkSession, path: str, start: datetime, end: datetime) -> DataFrame:
+    """Orders of a month-partitioned layout purchased in [start, end); only the covering partitions are read."""
+    stored = spark.read.parquet(path)
+    return stored.where(F.col("period").isin(periods_between(start, end))).where(_purchased_between(start, end))
+
+
+def orders_in_month_partitions(
+    spark: SparkSession,
+    base_path: str,
+    start: datetime = datetime(2022, 11, 15),
+    end: datetime = datetime(2023, 1, 1),
+) -> DataFrame:
+    """Write the orders into monthly partitions and read those purchased in [start, end) from them.
+
+    The files that the scan takes rows from are published as ``month_partition_files``. One outside the
+    period's months fails the job, since then the partitions would not narrow the scan.
+    """
+    root = storage.storage_root(spark)
+    path = storage.version_path(root, "orders_in_months", storage.new_version())
+    write_orders_by_month(spark, base_path, path=path)
+    periods, scan = periods_between(start, end), Observation("scan")
+    stored = spark.read.parquet(path).where(F.col("period").isin(periods)).withColumn("file_path", F.col("_metadata.file_path"))
+    scanned = stored.observe(scan, F.collect_set("file_path").alias("files"))
+    found = scanned.where(_purchased_between(start, end)).select(
+        "order_id", "customer_id", "order_status", parse_ts("order_purchase_timestamp").alias("order_purchase_timestamp"), "period"
     )
+    found = storage.publish(spark, found, "orders_of_period", root=root)
+    # A few files for each month of the period.
+    files = scan.get["files"]
+    outside = [f for f in files if not any(f"/period={p}/" in f for p in periods)]
+    if outside:
+        raise RuntimeError(f"read outside the period: {', '.join(outside)}")
+    storage.publish(spark, spark.createDataFrame([(f,) for f in files], "file_path string"), "month_partition_files", root=root)
+    return found
 
 
 def label_hot_cold_orders(
@@ -253,3 +334,17 @@ FROM shop_orders
 """
 
 WRITE_ITEMS_CLUSTERED_SQL = "SELECT * FROM order_items"
+
+SHIPPING_ROUTES_SQL = f"""
+WITH g AS (SELECT geolocation_zip_code_prefix AS z, round(avg(geolocation_lat), 7) AS lat, round(avg(geolocation_lng), 7) AS lng
+           FROM (SELECT DISTINCT * FROM geolocation) GROUP BY 1)
+SELECT seller_state, customer_state, COUNT(*) AS items,
+       AVG(2 * 6371 * asin(sqrt(pow(sin(radians(a.lat - b.lat) / 2), 2)
+           + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(a.lng - b.lng) / 2), 2)))) AS avg_distance_km,
+       AVG(freight_value) AS avg_freight,
+       AVG(epoch({parsed_time_sql('order_delivered_customer_date')} - {parsed_time_sql('order_purchase_timestamp')}) / 86400)
+           AS avg_delivery_days
+FROM order_items JOIN shop_orders USING (order_id) JOIN customers USING (customer_id) JOIN sellers USING (seller_id)
+LEFT JOIN g a ON a.z = seller_zip_code_prefix LEFT JOIN g b ON b.z = customer_zip_code_prefix
+GROUP BY 1, 2
+"""

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souk import model
+from souk.functions.json import json_kind
 from souk.operators import profile as P
 from souk.operators.constraints import parent_values, union_all, value_counts
+from souk.plans.common import json_kind_sql
 from souk.sources import storage
 from souk.sources.tables import ALL_TABLES, MODEL_TABLES, read_tables, table_path
 
@@ -425,6 +427,33 @@ def _is_text(dtype) -> bool:
     return isinstance(dtype, T.StringType)
 
 
+def specification_attributes(spark: SparkSession, base_path: str) -> DataFrame:
+    """The top-level keys of product specifications for each category, with their value types and coverage.
+
+    Only specifications that are a JSON object count, the empty one included. Coverage is the share of the
+    category's counted products that have the key.
+    """
+    products = read_tables(spark, base_path, ["products"])["products"]
+    specified = products.where(json_kind("specifications") == "object").select(
+        "product_category_name",
+        F.try_variant_get(F.try_parse_json("specifications"), "$", "map<string,variant>").alias("attributes"),
+    )
+    kind = F.regexp_extract(F.schema_of_variant("value"), "^[A-Z]+", 0)
+    names = {"ARRAY": "array", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "STRING": "string"}
+    json_type = F.coalesce(F.create_map(*[F.lit(x) for pair in names.items() for x in pair])[kind], F.lit("number"))
+    totals = specified.groupBy("product_category_name").agg(F.count(F.lit(1)).alias("total"))
+    found = (
+        specified.select("product_category_name", F.explode("attributes").alias("attribute", "value"))
+        .groupBy("product_category_name", "attribute")
+        .agg(F.count(F.lit(1)).alias("products"), F.array_sort(F.collect_set(json_type)).alias("value_types"))
+    )
+    totals = totals.withColumnRenamed("product_category_name", "category")
+    return found.join(totals, F.col("category").eqNullSafe(F.col("product_category_name"))).select(
+        "product_category_name", "attribute", "products", "value_types", (F.col("products") / F.col("total")).alias("coverage")
+    )
+
+
+
 COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, '{c}' AS column_name, '{d.simpleString()}' AS data_type, COUNT({c}) AS non_null FROM {t}"
     for t in ALL_TABLES for c, d in _schema_cols(t)
@@ -546,3 +575,16 @@ PARTITION_KEY_SKEW_SQL = "\nUNION ALL\n".join(
     f"FROM (SELECT {c}::VARCHAR AS v, COUNT(*) AS n FROM {t} GROUP BY 1)"
     for t, c in SKEW_CANDIDATES
 )
+
+SPECIFICATION_ATTRIBUTES_SQL = f"""
+WITH s AS (SELECT product_category_name AS c, specifications::JSON AS j FROM products
+           WHERE {json_kind_sql('specifications')} = 'object'),
+n AS (SELECT c, COUNT(*) AS total FROM s GROUP BY 1),
+k AS (SELECT c, attribute, json_type(json_extract(j, '$."' || attribute || '"')) AS t
+      FROM (SELECT c, j, unnest(json_keys(j)) AS attribute FROM s))
+SELECT k.c AS product_category_name, attribute, COUNT(*) AS products,
+       list_sort(list(DISTINCT CASE t WHEN 'ARRAY' THEN 'array' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+                                      WHEN 'OBJECT' THEN 'object' WHEN 'VARCHAR' THEN 'string' ELSE 'number' END)) AS value_types,
+       COUNT(*) / ANY_VALUE(total) AS coverage
+FROM k JOIN n ON n.c IS NOT DISTINCT FROM k.c GROUP BY 1, 2
+"""

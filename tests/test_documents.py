@@ -58,3 +58,10 @@ def test_validator_flags_missing_key(spark):
     assert "required:customer_id" in got[None]
     assert got["c1"] == ["minimum:payment_summary.total_payment_value"]
     assert got["c2"] == []
+
+
+def test_every_collection_is_exported(spark, small_dir):
+    lines = D.export_collections(spark, small_dir, AS_OF)
+    assert {r.collection for r in lines.select("collection").distinct().collect()} == set(D.EXPORTED)
+    assert lines.select("collection", "document_key").distinct().count() == lines.count()
+    assert lines.where("document NOT LIKE '{%}' OR document_key = ''").count() == 0

@@ -3,7 +3,10 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from souk.functions.times import parse_ts
 from souk.plans import layout as L
+from souk.sources import storage
+from souk.sources.tables import read_table
 from tests.compare import assert_matches_sql, explain_text
 
 CASES = [
@@ -77,3 +80,21 @@ def test_hot_month_is_written_by_several_tasks(spark, tmp_path):
     files = [p for p in (out / "period=2022-01").iterdir() if p.name.endswith(".parquet")]
     assert len(files) > 1
     assert spark.read.parquet(str(out)).count() == 4000
+
+
+def test_shipping_routes(spark, odd_dir, duck_odd):
+    # Mean coordinates are exact here and floating point in the SQL, which moves points by centimetres.
+    routes = L.shipping_routes(spark, odd_dir).withColumn("avg_distance_km", F.round("avg_distance_km", 2))
+    rounded = f"SELECT * REPLACE (round(avg_distance_km, 2) AS avg_distance_km) FROM ({L.SHIPPING_ROUTES_SQL})"
+    assert_matches_sql(routes, duck_odd, rounded)
+    sellers = storage.read_current(spark, storage.storage_root(spark), "sellers_located")
+    assert sellers.count() == read_table(spark, odd_dir, "sellers").count()
+
+
+def test_a_period_reads_only_its_months(spark, data_dir):
+    got = L.orders_in_month_partitions(spark, data_dir)
+    at = parse_ts("order_purchase_timestamp")
+    want = read_table(spark, data_dir, "shop_orders").where((at >= "2022-11-15") & (at < "2023-01-01"))
+    assert sorted(r.order_id for r in got.collect()) == sorted(r.order_id for r in want.collect())
+    files = storage.read_current(spark, storage.storage_root(spark), "month_partition_files").collect()
+    assert {f.file_path.split("period=")[1][:7] for f in files} == {"2022-11", "2022-12"}

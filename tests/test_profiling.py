@@ -76,3 +76,7 @@ def test_profiles_tell_what_the_files_hold(spark, small_dir, tmp_path):
     assert summary["sellers"]["columns"] == 5 and summary["sellers"].column_list.endswith(", note")
     types = {(r.table_name, r.column_name): r.data_type for r in PR.column_profile(spark, str(tmp_path)).collect()}
     assert types["sellers", "seller_zip_code_prefix"] == "bigint"
+
+
+def test_specification_attributes(spark, odd_dir, duck_odd):
+    assert_matches_sql(PR.specification_attributes(spark, odd_dir), duck_odd, PR.SPECIFICATION_ATTRIBUTES_SQL)

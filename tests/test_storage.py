@@ -1,5 +1,7 @@
 from concurrent.futures import ThreadPoolExecutor
 
+import pytest
+
 from souk.sources import storage
 
 
@@ -17,3 +19,16 @@ def test_last_commit_wins_over_last_start(spark, tmp_path):
     storage.commit(spark, root, {"t": "a"})
     assert storage.current_version(spark, root, "t") == "a"
     assert storage.committed_versions(spark, root, "t") == ["b", "a"]
+
+
+def test_updates_of_a_changed_table_are_refused(spark, tmp_path):
+    root = str(tmp_path)
+    rows = spark.range(3)
+    storage.publish(spark, rows, "numbers", root=root)
+    first, second = storage.Update(spark, root), storage.Update(spark, root)
+    for update in (first, second):
+        update.write("numbers", update.current("numbers").union(rows))
+    first.commit()
+    with pytest.raises(storage.StaleVersionError, match="numbers"):
+        second.commit()
+    assert storage.read_current(spark, root, "numbers").count() == 6
