@@ -44,9 +44,6 @@ SLACK = 2.2
 #: Bands whose sets may differ by at most this much use one-element deletions.
 DELETIONS_TO = 3
 
-#: Stands for a NULL id while documents are matched.
-NO_ID = -(1 << 63)
-
 
 def shingle_sets(texts: list[str], size: int) -> Iterator[np.ndarray]:
     """The distinct ``size``-word sequences of each text, A to Z in lower case, as sorted hashes.
@@ -109,7 +106,7 @@ class Signatures:
 
 
 def _columns(documents: DataFrame, schema: T.StructType, compute) -> DataFrame:
-    """Rows that ``compute`` makes of each slice of ``documents`` (doc_id, text)."""
+    """Rows that ``compute`` makes of each slice of ``documents``, which have a text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -122,7 +119,7 @@ def _columns(documents: DataFrame, schema: T.StructType, compute) -> DataFrame:
 def common_shingles(documents: DataFrame, size: int) -> np.ndarray:
     """Hashes of the n-grams that several documents of a bounded sample have."""
     every = max(documents.count() // SAMPLE_ROWS, 1)
-    sample = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0)
+    sample = documents.where(F.pmod("key", F.lit(every)) == 0)
 
     def compute(part: pa.RecordBatch) -> list[pa.Array]:
         found = [np.zeros(0, np.uint64), *shingle_sets(strings(part, "text"), size)]
@@ -166,7 +163,7 @@ def family_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
 
 
 def family_blocks(sized: DataFrame) -> DataFrame:
-    """(doc_id, family, low, high): the blocks in which each set of ``sized`` (set_id, family, doc_id, n) is compared.
+    """(key, family, low, high): the blocks in which each set of ``sized`` (set_id, family, key, n) is compared.
 
     Every two sets of a family meet in a block, and no block outgrows a task, whether a family has
     many elements or many sets.
@@ -177,7 +174,7 @@ def family_blocks(sized: DataFrame) -> DataFrame:
         sized.join(blocks, "family")
         .withColumn("side", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("doc_id", "family", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"))
+        .select("key", "family", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"))
     )
 
 
@@ -190,17 +187,20 @@ def similar_groups(
     their union or more; ``component_id`` is the smallest id that links reach, the own one included.
     Texts without words, NULL among them, link with nothing. Repeated rows and equal texts count as
     linked and stay rows of their own. A NULL id stays NULL and never names a group that has another.
+    Different texts may share an id, or have none, and are still compared each on its own.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
-    key = F.coalesce(F.col(doc_id).cast("long"), F.lit(NO_ID))
-    documents = df.select(key.alias("doc_id"), F.col(text).alias("text"))
+    # Names a row by its id and text, so that ids that repeat or are missing bring no other text along.
+    key = F.xxhash64(F.col(doc_id).cast("long"), F.col(text))
+    documents = df.select(key.alias("key"), F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     signatures = Signatures(percent, common_shingles(documents, size))
     long = T.LongType()
 
     def describe(part: pa.RecordBatch) -> list[pa.Array]:
         found = [(len(s), set_id(s)) for s in shingle_sets(strings(part, "text"), size)]
-        return [part.column("doc_id"), pa.array([n for n, _ in found], pa.int64()), pa.array([i for _, i in found], pa.int64())]
+        numbers = [pa.array(x, pa.int64()) for x in zip(*found)]
+        return [part.column("key"), part.column("doc_id"), *numbers]
 
     def sign(part: pa.RecordBatch) -> list[pa.Array]:
         """Signatures of each different set of the slice: copies beside each other count once."""
@@ -209,29 +209,30 @@ def similar_groups(
         return [pa.array(shown), pa.array(np.repeat(np.array(list(found), np.int64), [len(x) for x in found.values()]))]
 
     described = _columns(
-        documents, T.StructType().add("doc_id", long).add("n_shingles", long).add("set_id", long), describe
+        documents, T.StructType().add("key", long).add("doc_id", long).add("n_shingles", long).add("set_id", long), describe
     ).checkpoint()
-    shown = _columns(documents, T.StructType().add("signature", long).add("set_id", long), sign)
+    shown = _columns(documents.select("text"), T.StructType().add("signature", long).add("set_id", long), sign)
     first = Window.partitionBy("signature")
     met = shown.withColumn("family", F.min("set_id").over(first)).where("family <> set_id")
     members = met.select(F.explode(F.array("family", "set_id")).alias("set_id"), "family").distinct().checkpoint()
 
     # One document stands for each set in a family. Only its text moves, and only once per family.
-    sets = described.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n"))
+    sets = described.groupBy("set_id").agg(F.min("key").alias("key"), F.min("n_shingles").alias("n"))
     placed = family_blocks(members.join(sets, "set_id"))
 
     def compare(family: pa.Table) -> pa.Table:
-        found = list(shingle_sets([x or "" for x in family["text"].to_pylist()], size))
-        ids = [set_id(x) for x in found]
-        pairs = family_links(found, percent)
+        # Rows that repeat another in full come along with it.
+        found = {set_id(x): x for x in shingle_sets([x or "" for x in family["text"].unique().to_pylist()], size)}
+        ids = list(found)
+        pairs = family_links(list(found.values()), percent)
         return pa.Table.from_arrays([pa.array([ids[pair[k]] for pair in pairs], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
-    families = documents.join(placed, "doc_id").drop("doc_id").groupBy("family", "low", "high")
+    families = documents.select("key", "text").join(placed, "key").drop("key").groupBy("family", "low", "high")
     links = families.applyInArrow(compare, T.StructType().add("a", long).add("b", long))
     roots = connected_components(links).withColumnRenamed("node", "set_id")
 
     grouped = described.join(roots, "set_id", "left").select(
-        F.when(F.col("doc_id") != NO_ID, F.col("doc_id")).alias("doc_id"),
+        "doc_id",
         "n_shingles",
         F.when(F.col("n_shingles") > 0, F.coalesce("root", "set_id")).alias("group"),
     )

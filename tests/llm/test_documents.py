@@ -56,8 +56,17 @@ def test_similar_groups_match_brute_force(docs):
     assert {d: got[d] for d in root} == {d: (len(sets[d]), root[d]) for d in root}
 
 
+def test_texts_that_share_an_id_or_have_none_are_grouped_apart(spark):
+    base = " ".join(f"w{i}" for i in range(100))
+    near = [(None if i % 2 else 7, f"{base} end{i}") for i in range(3000)]
+    rows = [*near, (7, "another text of the same id"), (7, "another text of the same id"), (None, None)]
+    got = similar.similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(got) == len(rows)
+    assert {(r.doc_id, r.n_shingles, r.component_id) for r in got} == {(7, 98, 7), (None, 98, 7), (7, 3, 7), (None, 0, None)}
+
+
 def test_families_of_many_short_texts_are_spread(spark):
-    sized = spark.range(20_000).selectExpr("id AS set_id", "0L AS family", "id AS doc_id", "7L AS n")
+    sized = spark.range(20_000).selectExpr("id AS set_id", "0L AS family", "id AS key", "7L AS n")
     blocks = similar.family_blocks(sized).groupBy("family", "low", "high").count().collect()
     assert len(blocks) == 55
     assert max(b["count"] for b in blocks) < 2.2 * similar.BLOCK_SETS
