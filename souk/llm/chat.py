@@ -39,10 +39,13 @@ TEMPLATE = Template()
 
 
 def escape(text: Column, controls: list[str]) -> Column:
-    """Double every backslash, then break each control string with one; ``unescape`` undoes both."""
+    """Double every backslash, then put one after the first character of each control string; ``unescape`` undoes both.
+
+    Control strings may overlap, as in a run of one character: each is broken at its own beginning.
+    """
     text = F.replace(text, F.lit("\\"), F.lit("\\\\"))
     for control in controls:
-        text = F.replace(text, F.lit(control), F.lit(f"{control[0]}\\{control[1:]}"))
+        text = F.regexp_replace(text, rf"\Q{control[0]}\E(?=\Q{control[1:]}\E)", r"$0\\")
     return text
 
 

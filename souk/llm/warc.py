@@ -29,6 +29,8 @@ from souk.sources.storage import checkpoint_dir
 
 #: Bytes after which a task starts its next archive; a reader holds one archive at a time.
 ARCHIVE_BYTES = 16_000_000
+#: Bytes of an archive that are decompressed at a time.
+STEP_BYTES = 1 << 14
 
 TEXT, NUMBER = T.StringType(), T.LongType()
 ARCHIVES = T.StructType().add("archive", TEXT).add("records", NUMBER).add("bytes", NUMBER)
@@ -135,16 +137,16 @@ def write_archives(pages: DataFrame, folder: str, dedupe_from: int = 0) -> DataF
     return spark.read.schema(ARCHIVES).parquet(f"{folder}/archives")
 
 
-def parse_record(data: bytes) -> tuple[dict, int]:
-    """The record at the start of ``data`` and its length; ValueError says which check failed."""
-    if not VERSION.match(data):
+def parse_record(data: bytes, at: int) -> tuple[dict, int]:
+    """The record that starts at ``at`` and its end; ValueError says which check failed."""
+    if not VERSION.match(data, at):
         raise ValueError("no version line")
-    end = data.find(b"\r\n\r\n")
+    end = data.find(b"\r\n\r\n", at)
     if end < 0:
         raise ValueError("headers do not end")
-    if VERSION.search(data, 1, end):
+    if VERSION.search(data, at + 1, end):
         raise ValueError("another record starts within the headers")
-    lines = data[:end].decode("utf-8", "replace").split("\r\n")[1:]
+    lines = data[at:end].decode("utf-8", "replace").split("\r\n")[1:]
     headers = {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in lines)}
     if not headers.get("content-length", "").isdigit():
         raise ValueError("no content length")
@@ -169,6 +171,20 @@ def parse_record(data: bytes) -> tuple[dict, int]:
     }, start + size + 4
 
 
+def inflate(data: bytes, at: int) -> tuple[bytes, int]:
+    """The content of the gzip member that starts at ``at``, and its end.
+
+    The archive is fed in steps, since what follows a member is copied with each.
+    """
+    member, parts, rest = zlib.decompressobj(wbits=31), [], memoryview(data)
+    while not member.eof:
+        if at >= len(data):
+            raise ValueError("member does not end")
+        parts.append(member.decompress(rest[at : at + STEP_BYTES]))
+        at = min(at + STEP_BYTES, len(data))
+    return b"".join(parts), at - len(member.unused_data)
+
+
 def member_records(content: bytes) -> Iterator[dict]:
     """What ``read_records`` finds in a decompressed member; ValueError if there is no valid record."""
     found, head = read_records(content), []
@@ -188,14 +204,11 @@ def read_records(data: bytes) -> Iterator[dict]:
     while at < len(data):
         try:
             if data.startswith(MEMBER, at):
-                member = zlib.decompressobj(wbits=31)
-                records = member_records(member.decompress(memoryview(data)[at:]))
-                if not member.eof:
-                    raise ValueError("member does not end")
-                end = len(data) - len(member.unused_data)
+                content, end = inflate(data, at)
+                records = member_records(content)
             else:
-                record, size = parse_record(data[at:] if VERSION.match(data, at) else b"")
-                records, end = [record], at + size
+                record, end = parse_record(data, at)
+                records = [record]
         except (ValueError, zlib.error) as failure:
             if gap is None:
                 gap, problem = at, str(failure)

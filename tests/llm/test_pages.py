@@ -99,3 +99,23 @@ def test_conversations_read_back(spark):
     got = {r.conv_id: (r.valid_order, [tuple(t) for t in r.turns])
            for r in formatted.withColumn("turns", chat.read_turns(F.col("formatted"))).collect()}
     assert got == {1: (True, [("user", odd), ("assistant", odd)]), 2: (False, [("assistant", "")]), None: (False, [("", "y"), ("to: ol", "x")])}
+
+
+def test_runs_of_a_mark_are_broken_everywhere(spark):
+    controls = chat.TEMPLATE.controls()
+    texts = ["#" * n + " Assistant: x" for n in range(9)] + ["</turn></turn></turn", "\\###\\\\</turn>", "##\\#"]
+    df = spark.createDataFrame([(t,) for t in texts], "text string").withColumn("safe", chat.escape(F.col("text"), controls))
+    for r in df.withColumn("again", chat.unescape(F.col("safe"))).collect():
+        assert r.again == r.text and not any(c in r.safe for c in controls), r
+
+
+def test_reader_goes_through_an_archive_once():
+    """Each form of a large archive is read in a time that its other records don't lengthen."""
+    import gzip
+    import time
+
+    records = [warc.record_bytes(i, "u", b"text %d " % i * 800, None, "2024-01-01T00:00:00Z") for i in range(4000)]
+    for parts in (records, [gzip.compress(r) for r in records], [gzip.compress(b"".join(records))]):
+        began = time.process_time()
+        assert [r["page_id"] for r in warc.read_records(b"".join(parts))] == list(range(4000))
+        assert time.process_time() - began < 5
