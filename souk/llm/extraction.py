@@ -8,7 +8,9 @@ label of the nearest decided neighbour.
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -40,13 +42,25 @@ BLOCK_TAGS = CONTAINERS | set(
     "address blockquote body caption center dd dt fieldset figcaption h1 h2 h3 h4 h5 h6 head hr html li "
     "option p pre summary tbody td tfoot th thead tr".split()
 )
-#: Classes, ids and roles that mark a container as no part of the article.
-BOILERPLATE_NAMES = frozenset(
+#: Classes, ids and roles of containers, by the part of the page that they open. In ``boilerplate`` nothing is
+#: article text, in an ``insert`` only an article tag is, and in a ``marked`` container also a rich block.
+PART_NAMES = {
+    "boilerplate": """
+        breadcrumb breadcrumbs comment comments complementary contentinfo disqus footer login menu modal nav navbar
+        navigation pagination replies respond sidebar
+    """,
+    "insert": """
+        ad ads advert advertisement advertising alert consent cookie cookies gdpr newsletter notice notification popup
+        promo promotion related signup sponsor sponsored subscribe
+    """,
+    "marked": "banner masthead search share sharing social toolbar widget",
+}
+PARTS = {name: part for part, names in PART_NAMES.items() for name in names.split()}
+#: What compound names such as ``comments-area`` may add to a name without changing what it marks.
+STRUCTURE = frozenset(
     """
-    ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies disqus footer login masthead menu modal nav navbar
-    navigation newsletter notice notification pagination popup promo promotion related replies respond
-    search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget
+    area article bar block body bottom box column container content entry footer form group header inner item items
+    left links list main message outer page post reader right section site text thread title top user wrap wrapper
     """.split()
 )
 
@@ -72,9 +86,11 @@ def _part(tag: str, attributes: str, around: str) -> str:
     if around == "boilerplate" or tag in BOILERPLATE_TAGS and not (tag == "header" and around == "article"):
         return "boilerplate"
     if tag != "main" and attributes:
-        names = " ".join("".join(x) for x in NAMES.findall(attributes)).lower()
-        if not BOILERPLATE_NAMES.isdisjoint(names.split()):
-            return "marked"
+        for name in " ".join("".join(x) for x in NAMES.findall(attributes)).lower().split():
+            words = [w for w in re.split(r"[-_\d]+", name) if w]
+            marks = [PARTS[w] for w in words if w in PARTS]
+            if marks and all(w in PARTS or w in STRUCTURE for w in words):
+                return marks[0]
     return "article" if tag in ARTICLE_TAGS else around
 
 
@@ -93,13 +109,18 @@ def skipped_ends(html: str) -> dict[int, int]:
     return ends
 
 
-def page_blocks(html: str) -> list[tuple[str, str, int]]:
-    """The blocks of a page in order: part of the page, text with single spaces, linked characters.
+class Block(NamedTuple):
+    part: str  # ``article``, ``open``, or one of ``PART_NAMES``
+    article: int  # number of the innermost article element, 0 outside of any
+    text: str  # with single spaces
+    linked: int  # characters in links
 
-    The part is ``boilerplate``, ``marked`` (by a name), ``article`` or ``open``. Unclosed and stray tags are tolerated.
-    """
-    blocks: list[tuple[str, str, int]] = []
-    inside: list[tuple[str, str]] = []
+
+def page_blocks(html: str) -> list[Block]:
+    """The blocks of a page in order. Unclosed and stray tags are tolerated."""
+    blocks: list[Block] = []
+    inside: list[tuple[str, str, int]] = []
+    articles = 0
     pieces: list[str] = []
     linked, in_link, at = 0, False, 0
     ends, skipping = skipped_ends(html), False
@@ -118,7 +139,7 @@ def page_blocks(html: str) -> list[tuple[str, str, int]]:
         nonlocal linked
         text = " ".join("".join(pieces).split())
         if text:
-            blocks.append((part(), text, linked))
+            blocks.append(Block(part(), inside[-1][2] if inside else 0, text, linked))
         pieces.clear()
         linked = 0
 
@@ -146,8 +167,10 @@ def page_blocks(html: str) -> list[tuple[str, str, int]]:
                     # An article never stands in a menu, header or form, so that one was left open.
                     while inside and inside[-1][0] in ("nav", "menu", "header", "form"):
                         inside.pop()
-                inside.append((tag, _part(tag, attributes, part())))
-            elif any(t == tag for t, _ in inside):
+                articles += tag in ARTICLE_TAGS
+                number = articles if tag in ARTICLE_TAGS else inside[-1][2] if inside else 0
+                inside.append((tag, _part(tag, attributes, part()), number))
+            elif any(t == tag for t, *_ in inside):
                 while inside.pop()[0] != tag:
                     pass
     take(html[at:])
@@ -155,13 +178,17 @@ def page_blocks(html: str) -> list[tuple[str, str, int]]:
     return blocks
 
 
-def main_blocks(blocks: list[tuple[str, str, int]]) -> list[str]:
-    """The texts of the blocks that belong to the article."""
+def main_blocks(blocks: list[Block]) -> list[str]:
+    """The texts of the blocks that belong to the article.
+
+    Linked text is a menu or teaser, but for lists of sources and the like: in an article element that surely
+    holds article text, it is judged by its neighbours.
+    """
     labels: list[bool | None] = []
-    for part, text, linked in blocks:
+    for part, _, text, linked in blocks:
         words = text.lower().split()
         stops = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
-        if part == "boilerplate" or linked > MANY_LINKS * len(text):
+        if part in ("boilerplate", "insert") or linked > MANY_LINKS * len(text):
             labels.append(False)
         elif part == "marked":
             labels.append(len(text) >= RICH_CHARS and stops >= MANY_STOP_WORDS)
@@ -169,18 +196,26 @@ def main_blocks(blocks: list[tuple[str, str, int]]) -> list[str]:
             # Standing in an article counts as much as length or stop words; two of the three decide.
             signs = (part == "article") + (len(text) >= LONG_CHARS) + (stops >= MANY_STOP_WORDS)
             labels.append(True if signs >= 2 else None)
-    decided = [i for i, label in enumerate(labels) if label is not None and blocks[i][0] in ("open", "article")]
-    kept, after = [], 0
-    for i, (part, text, _) in enumerate(blocks):
+    sure = {b.article for b, label in zip(blocks, labels, strict=True) if label and b.part == "article"}
+    decided: dict[int, list[int]] = {0: []}
+    for i, block in enumerate(blocks):
+        if block.part == "article" and block.article in sure and not labels[i]:
+            labels[i] = None
+        elif block.part in ("open", "article") and labels[i] is not None:
+            for article in {0, block.article}:
+                decided.setdefault(article, []).append(i)
+    kept = []
+    for i, block in enumerate(blocks):
         label = labels[i]
         if label is None:
-            while after < len(decided) and decided[after] < i:
-                after += 1
-            near = decided[max(after - 1, 0) : after + 1]
+            # The neighbours are those in the same article element, if it has any.
+            others = decided.get(block.article) or decided[0]
+            after = bisect(others, i)
+            near = others[max(after - 1, 0) : after + 1]
             # Of two neighbours equally near, one that belongs to the article wins; with none, the block stays.
             label = labels[min(near, key=lambda j: (abs(j - i), not labels[j]))] if near else True
         if label:
-            kept.append(text)
+            kept.append(block.text)
     return kept
 
 

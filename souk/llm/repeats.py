@@ -100,8 +100,10 @@ def remove_repeats(df: DataFrame, doc_id: str = "doc_id", text: str = "text", wi
         "_id", [i / count for i in range(1, count)], 1 / (4 * count)
     )
     edges = [-float("inf"), *sorted({0.0, *cuts}), float("inf")]
+    # Names of its own for the columns that only pass through, so that none meets those used here.
+    carried = {k: "_text" if k == text else f"kept_{i}" for i, k in enumerate(kept)}
     keyed = df.select(
-        *(k for k in kept if k != text),
+        *(F.col(k).alias(name) for k, name in carried.items() if k != text),
         F.col(doc_id).cast("long").alias("_id"),
         F.col(text).alias("_text"),
         F.coalesce(F.col(doc_id).cast("double"), F.lit(float("nan"))).alias("_order"),
@@ -193,7 +195,7 @@ def remove_repeats(df: DataFrame, doc_id: str = "doc_id", text: str = "text", wi
                 words = [w for w, g in zip(words, out.tolist(), strict=True) if not g]
             n_words[row], n_removed[row], texts[row] = e - a, e - a - len(words), b" ".join(words).decode()
         new = [pa.array(x, result.field(len(kept) + i).type) for i, x in enumerate((n_words, n_removed, texts))]
-        return pa.Table.from_arrays([*(table["_text" if k == text else k] for k in kept), *new], schema=result)
+        return pa.Table.from_arrays([*(table[name] for name in carried.values()), *new], schema=result)
 
     hits = cells.applyInArrow(send_blocks, SENT).groupBy("bucket").applyInArrow(probe, ANSWERED)
     windows = cells.cogroup(hits.groupBy("cell")).applyInArrow(send_windows, SENT)

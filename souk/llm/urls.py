@@ -72,11 +72,11 @@ def filter_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     names = ("blocked", "listed_entry", "listed_since")
     kept = captures.drop(*names)
     joined = kept.join(
-        verdicts, (kept["url"] == F.col("_url")) & (kept["fetched_at"] == F.col("_fetched_at")), "left"
+        verdicts, (kept["url"] == verdicts["_url"]) & (kept["fetched_at"] == verdicts["_fetched_at"]), "left"
     )
     return joined.select(
         *(kept[c] for c in kept.columns),
-        F.coalesce("_blocked", F.lit(False)).alias("blocked"),
-        F.col("_entry").alias("listed_entry"),
-        F.col("_since").alias("listed_since"),
+        F.coalesce(verdicts["_blocked"], F.lit(False)).alias("blocked"),
+        verdicts["_entry"].alias("listed_entry"),
+        verdicts["_since"].alias("listed_since"),
     )

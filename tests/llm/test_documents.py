@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from souk.llm import bpe, leaks, packing, quality, repeats, similar
 from souk.llm.boosting import train
@@ -83,6 +84,10 @@ def test_repeats_match_brute_force(docs):
         seen.update(windows)
     got = {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in repeats.remove_repeats(docs).collect()}
     assert got == want
+    clashing = docs.select("*", F.lit("a").alias("_id"), F.lit("b").alias("_order"), F.lit("c").alias("kept_0"))
+    rows = repeats.remove_repeats(clashing).collect()
+    assert {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in rows} == want
+    assert {(r._id, r._order, r.kept_0) for r in rows} == {("a", "b", "c")}
 
 
 def test_encoding_equals_the_library_and_decodes(docs):

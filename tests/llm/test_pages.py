@@ -37,6 +37,24 @@ def test_names_mark_only_what_they_name():
     assert extraction.main_blocks(extraction.page_blocks(page)) == [story.strip()]
 
 
+def test_comments_and_notices_are_left_out_however_long():
+    story = "The dog and the cat are in the house with the man who has to go to the town. " * 4
+    for names in ("comments", "comments-area", "comment_list", "cookie-notice", "sponsored", "main-nav", "ad-3"):
+        page = f"<article><p>{story}</p><div class='{names}'><p>{story} Well said.</p></div><p>End.</p></article>"
+        assert extraction.main_blocks(extraction.page_blocks(page)) == [story.strip(), "End."]
+    page = f"<main><p>{story}</p></main><div id=comments><article><p>{story} Well said.</p></article></div>"
+    assert extraction.main_blocks(extraction.page_blocks(page)) == [story.strip()]
+
+
+def test_links_inside_the_article_stay():
+    story = "The dog and the cat are in the house with the man who has to go to the town. " * 4
+    sources = "<p>See also.</p><ul><li><a href=a>First source</a><li><a href=b>Second source</a></ul><p>End.</p>"
+    menu = "<ul><li><a href=x>Home</a><li><a href=y>Sport</a></ul>"
+    page = f"{menu}<article><h1><a href=.>Title</a></h1><p>{story}</p>{sources}</article>{menu}"
+    found = extraction.main_blocks(extraction.page_blocks(page))
+    assert found == ["Title", story.strip(), "See also.", "First source", "Second source", "End."]
+
+
 def test_unclosed_elements_do_not_swallow_the_story():
     story = "The dog and the cat are in the house with the man who has to go to the town. " * 4
     for start in ("<svg class=icon />", "<button>Menu", "<select><option>One<option>Two", "<svg><path d=x>"):
@@ -89,6 +107,9 @@ def test_captures_meet_the_entries_of_their_time(spark):
     rows = urls.filter_captures(spark.createDataFrame(captures, "url string, fetched_at timestamp"), table).collect()
     assert len(rows) == len(captures)
     assert [(r.url, r.fetched_at) for r in rows if r.blocked] == [captures[1]]
+    clashing = spark.createDataFrame(captures, "url string, fetched_at timestamp").withColumn("_url", F.lit("x"))
+    rows = urls.filter_captures(clashing.withColumn("_entry", F.lit("y")), table).collect()
+    assert [(r.url, r.fetched_at, r._url, r._entry) for r in rows if r.blocked] == [(*captures[1], "x", "y")]
 
 
 def test_conversations_read_back(spark):
