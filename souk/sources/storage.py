@@ -109,14 +109,14 @@ class Update:
         commit(self.spark, self.root, self.written)
 
 
-def commit(spark: SparkSession, root: str, versions: dict[str, str]) -> None:
-    """Make the given table versions current in one step.
+def commit(spark: SparkSession, root: str, versions: dict[str, str], as_of: datetime | None = None) -> None:
+    """Make the given table versions current in one step, recorded as published at ``as_of`` (an aware time) or now.
 
     Every commit record has a folder of its own, so jobs that commit at the same time do not meet.
     """
-    now = datetime.now(timezone.utc).replace(tzinfo=None)
+    at = (as_of or datetime.now(timezone.utc)).astimezone(timezone.utc).replace(tzinfo=None)
     commit_id = new_version()
-    rows = [(commit_id, name, version, now) for name, version in versions.items()]
+    rows = [(commit_id, name, version, at) for name, version in versions.items()]
     spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.json(f"{root}/{COMMITS}/{commit_id}")
 
 
@@ -137,6 +137,13 @@ def current_version(spark: SparkSession, root: str, name: str) -> str | None:
     return commits.agg(F.max_by("version", "commit_id")).first()[0] if commits else None
 
 
+def published_at(spark: SparkSession, root: str, name: str) -> datetime | None:
+    """When the current version of ``name`` was published, as an aware time; None when it never was."""
+    commits = _commits(spark, root, name)
+    at = commits.agg(F.max_by("committed_at", "commit_id")).first()[0] if commits else None
+    return at and at.replace(tzinfo=timezone.utc)
+
+
 def committed_versions(spark: SparkSession, root: str, name: str) -> list[str]:
     """Every committed version of ``name``, oldest commit first (one id per commit, not data)."""
     commits = _commits(spark, root, name)
