@@ -25,6 +25,7 @@ from souk import model
 from souk.operators.keys import KEY_TEXT, assign_surrogate_keys, key_table
 from souk.operators.tagging import Reference, attach_found
 from souk.plans.documents import run_time
+from souk.plans.layout import consolidate_geolocation
 from souk.sources import storage
 from souk.sources.tables import read_tables
 
@@ -115,6 +116,46 @@ def apply_order_changes(spark: SparkSession, base_path: str, as_of: datetime | N
     return written["orders"].select("order_id", "order_status", *MILESTONE_TEXTS, "updated_at")
 
 
+def with_standard_places(t: dict[str, DataFrame], places: DataFrame, as_of: datetime | None = None) -> dict[str, DataFrame]:
+    """Customers and sellers with the city and state that ``places`` has for their zip prefix.
+
+    Changed rows get ``as_of`` as their update time. Rows without a prefix, or with an unknown one, stay.
+    """
+    moved = {}
+    for name, side in [("customers", "customer"), ("sellers", "seller")]:
+        place = places.select(
+            F.col("geolocation_zip_code_prefix").alias(f"{side}_zip_code_prefix"), F.lit(True).alias("_known"),
+            F.col("geolocation_city").alias("_city"), F.col("geolocation_state").alias("_state"),
+        )
+        rows = t[name].join(place, f"{side}_zip_code_prefix", "left")
+        city, state, known = F.col(f"{side}_city"), F.col(f"{side}_state"), F.coalesce("_known", F.lit(False))
+        changed = known & ~(city.eqNullSafe(F.col("_city")) & state.eqNullSafe(F.col("_state")))
+        new = {f"{side}_city": F.when(known, F.col("_city")).otherwise(city), f"{side}_state": F.when(known, F.col("_state")).otherwise(state)}
+        kept = [new[c].alias(c) if c in new else F.col(c) for c in t[name].columns if c != "updated_at"]
+        moved[name] = rows.select(*kept, _touched(t[name], changed, as_of))
+    return moved
+
+
+def standardize_locations(spark: SparkSession, base_path: str, as_of: datetime | None = None) -> DataFrame:
+    """Correct city and state of customers and sellers to the place of their zip prefix; report the changed rows.
+
+    A prefix has one place, the one that most of its distinct samples name.
+    """
+    t = read_tables(spark, base_path, ["customers", "sellers", "geolocation"])
+    moved = with_standard_places(t, consolidate_geolocation(t["geolocation"]), as_of)
+    written = storage.publish_together(spark, moved, changed_root(spark))
+    reports = []
+    for name, side in [("customers", "customer"), ("sellers", "seller")]:
+        key, place = f"{side}_id", [f"{side}_city", f"{side}_state"]
+        old = t[name].select(key, *[F.col(c).alias(f"old_{c}") for c in place])
+        reports.append(written[name].where(F.col("updated_at").isNotNull()).join(old, key).select(
+            F.lit(name).alias("table_name"), F.col(key).alias("id"),
+            F.col(f"old_{side}_city").alias("old_city"), F.col(f"old_{side}_state").alias("old_state"),
+            F.col(f"{side}_city").alias("new_city"), F.col(f"{side}_state").alias("new_state"), "updated_at",
+        ))
+    return reports[0].unionByName(reports[1])
+
+
 def _count(df: DataFrame, name: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
 
@@ -364,3 +405,14 @@ SELECT order_id, s AS order_status, changed_at AS valid_from,
        lead(changed_at) OVER (PARTITION BY order_id ORDER BY changed_at) AS valid_to
 FROM p WHERE n = 1 OR s IS DISTINCT FROM before
 """
+
+STANDARDIZE_LOCATIONS_SQL = """
+WITH pairs AS (SELECT geolocation_zip_code_prefix AS zip, geolocation_state AS state, geolocation_city AS city, count(*) AS n
+               FROM (SELECT DISTINCT * FROM geolocation) GROUP BY ALL),
+places AS (SELECT * FROM pairs QUALIFY row_number() OVER (PARTITION BY zip ORDER BY n DESC, state, city) = 1),
+rows AS (SELECT 'customers' AS table_name, customer_id AS id, customer_zip_code_prefix AS zip, customer_city AS old_city,
+                customer_state AS old_state FROM customers
+         UNION ALL SELECT 'sellers', seller_id, seller_zip_code_prefix, seller_city, seller_state FROM sellers)
+SELECT table_name, id, old_city, old_state, city AS new_city, state AS new_state FROM rows JOIN places USING (zip)
+WHERE old_city IS DISTINCT FROM city OR old_state IS DISTINCT FROM state
+"""

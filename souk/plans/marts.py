@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from souk.functions.times import month_label, month_start, parse_ts
 from souk.operators.quantiles import exact_quantiles
-from souk.plans.common import ratio
+from souk.plans.common import parsed_time_sql, ratio
 from souk.sources.tables import read_table, read_tables
 
 WIDE_INPUTS = ["shop_orders", "customers", "order_items", "products", "sellers", "order_payments", "order_reviews"]
@@ -223,6 +223,51 @@ def order_detail(spark: SparkSession, base_path: str, order_id: str | None = Non
     )
 
 
+def seller_shipping_punctuality(spark: SparkSession, base_path: str) -> DataFrame:
+    """Items shipped per seller and purchase month, and how many reached the carrier after their shipping limit.
+
+    Items whose limit, purchase or carrier time doesn't parse are left out.
+    """
+    t = read_tables(spark, base_path, ["order_items", "shop_orders", "sellers"])
+    orders = t["shop_orders"].select(
+        "order_id", month_start(parse_ts("order_purchase_timestamp")).alias("sales_month"),
+        parse_ts("order_delivered_carrier_date").alias("shipped_at"),
+    ).where(F.col("sales_month").isNotNull() & F.col("shipped_at").isNotNull())
+    items = t["order_items"].select("order_id", "seller_id", parse_ts("shipping_limit_date").alias("due_at"))
+    known = items.where(F.col("due_at").isNotNull()).join(t["sellers"], "seller_id", "left_semi")
+    counted = known.join(orders, "order_id").groupBy("seller_id", "sales_month").agg(
+        F.count(F.lit(1)).alias("items_shipped"), F.count_if(F.col("shipped_at") > F.col("due_at")).alias("late_items")
+    )
+    return counted.withColumn("late_rate", ratio(F.col("late_items"), F.col("items_shipped")))
+
+
+def complaint_words(spark: SparkSession, base_path: str) -> DataFrame:
+    """Words of bad reviews (score 1 or 2) per product category, with how much they mark them.
+
+    ``lift`` is the share of bad reviews among the category's reviews with the word, over that share among
+    all its reviews. A review counts once in each category that its order has items of.
+    """
+    t = read_tables(spark, base_path, ["order_reviews", "order_items", "products"])
+    products = t["products"].select("product_id", "product_category_name").distinct()
+    categories = t["order_items"].select("order_id", "product_id").join(products, "product_id").select(
+        "order_id", "product_category_name").distinct()
+    text = F.lower(F.concat_ws(" ", "review_comment_title", "review_comment_message"))
+    reviews = t["order_reviews"].where(F.col("review_score").between(1, 5)).select(
+        "order_id", (F.col("review_score") <= 2).alias("bad"),
+        F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}]+"), F.lit(0))).alias("words"),
+    )
+    # The word NULL stands for the category's reviews as a whole.
+    words = F.explode(F.array_append("words", F.lit(None).cast("string"))).alias("word")
+    counts = reviews.join(categories, "order_id").select("product_category_name", "bad", words).groupBy(
+        "product_category_name", "word").agg(F.count_if("bad").alias("bad_reviews"), F.count(F.lit(1)).alias("reviews"))
+    counts = counts.where(F.col("bad_reviews") > 0)
+    overall = counts.where(F.col("word").isNull()).select(
+        F.col("product_category_name").alias("category"), ratio(F.col("bad_reviews"), F.col("reviews")).alias("bad_share"))
+    found = counts.where(F.col("word").isNotNull()).join(overall, F.col("product_category_name").eqNullSafe(F.col("category")))
+    lift = ratio(F.col("bad_reviews"), F.col("reviews")) / F.col("bad_share")
+    return found.select("product_category_name", "word", "bad_reviews", "reviews", lift.alias("lift"))
+
+
 # Reference SQL (DuckDB dialect) for the marts.
 _TS = r"""CASE WHEN regexp_full_match({c}, '\d{{4}}-\d{{2}}-\d{{2}} \d{{2}}:\d{{2}}:\d{{2}}')
        THEN try_strptime({c}, '%Y-%m-%d %H:%M:%S') END"""
@@ -337,3 +382,26 @@ LEFT JOIN sellers s ON s.seller_id = i.seller_id
 LEFT JOIN order_payments pay ON pay.order_id = o.order_id
 WHERE o.order_id = (SELECT MIN(order_id) FROM shop_orders)
 """
+
+SELLER_SHIPPING_PUNCTUALITY_SQL = f"""
+SELECT seller_id, CAST(date_trunc('month', {parsed_time_sql('order_purchase_timestamp')}) AS DATE) AS sales_month,
+       count(*) AS items_shipped, count(*) FILTER (WHERE shipped > due) AS late_items,
+       count(*) FILTER (WHERE shipped > due) / count(*) AS late_rate
+FROM (SELECT *, {parsed_time_sql('shipping_limit_date')} AS due FROM order_items)
+JOIN (SELECT *, {parsed_time_sql('order_delivered_carrier_date')} AS shipped FROM shop_orders) USING (order_id)
+WHERE seller_id IN (SELECT seller_id FROM sellers WHERE seller_id IS NOT NULL)
+  AND due IS NOT NULL AND shipped IS NOT NULL AND {parsed_time_sql('order_purchase_timestamp')} IS NOT NULL
+GROUP BY 1, 2
+"""
+
+COMPLAINT_WORDS_SQL = r"""
+WITH c AS (SELECT DISTINCT order_id, product_category_name FROM order_items JOIN products USING (product_id)),
+r AS (SELECT product_category_name, review_score <= 2 AS bad,
+             list_distinct(regexp_extract_all(lower(concat_ws(' ', review_comment_title, review_comment_message)), '[\p{L}\p{M}]+')) AS words
+      FROM order_reviews JOIN c USING (order_id) WHERE review_score BETWEEN 1 AND 5),
+s AS (SELECT product_category_name AS category, count(*) FILTER (WHERE bad) / count(*) AS share FROM r GROUP BY 1),
+w AS (SELECT product_category_name, word, count(*) FILTER (WHERE bad) AS bad_reviews, count(*) AS reviews
+      FROM (SELECT product_category_name, bad, unnest(words) AS word FROM r) GROUP BY 1, 2)
+SELECT product_category_name, word, bad_reviews, reviews, bad_reviews / reviews / share AS lift
+FROM w JOIN s ON category IS NOT DISTINCT FROM product_category_name WHERE bad_reviews > 0
+"""
