@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from souk.functions.times import month_label, parse_ts
 from souk.plans.common import parsed_time_sql
+from souk.plans.documents import SELLER_INPUTS, seller_documents
 from souk.sources import storage
 from souk.sources.tables import read_table, read_tables
 
@@ -272,17 +273,35 @@ def write_items_clustered(spark: SparkSession, base_path: str, files: int | None
 
 
 def write_products_sharded(spark: SparkSession, base_path: str, n_buckets: int = 16) -> DataFrame:
-    """Write products partitioned by category and a hash bucket of the product ID."""
+    """Write products partitioned by category and a hash bucket of the product ID.
+
+    Rows are dealt to tasks by ranges, so that several tasks share a large category.
+    """
     products = read_table(spark, base_path, "products")
     sharded = products.withColumn(
         "shard_category", F.coalesce("product_category_name", F.lit("uncategorized"))
     ).withColumn("bucket", F.pmod(F.xxhash64("product_id"), F.lit(n_buckets)).cast("int"))
     written = storage.publish(
-        spark, sharded.repartition("shard_category", "bucket"), "products_sharded", partition_by=["shard_category", "bucket"]
+        spark, sharded.repartitionByRange("shard_category", "bucket", "product_id"), "products_sharded",
+        partition_by=["shard_category", "bucket"],
     )
     return written.select("product_id", "shard_category", "bucket")
 
 
+def write_sellers_sharded(spark: SparkSession, base_path: str, n_buckets: int = 16, as_of: datetime | None = None) -> DataFrame:
+    """Write the seller performance documents partitioned by state and a hash bucket of the seller ID.
+
+    The state of each document stays in it as it is; the folders of the shards don't tell NULL from an empty text.
+    """
+    docs = seller_documents(read_tables(spark, base_path, SELLER_INPUTS), as_of)
+    sharded = docs.withColumn("shard_state", F.col("location.state")).withColumn(
+        "bucket", F.pmod(F.xxhash64("seller_id"), F.lit(n_buckets)).cast("int"))
+    written = storage.publish(
+        spark, sharded.repartitionByRange("shard_state", "bucket", "seller_id"), "sellers_sharded", partition_by=["shard_state", "bucket"]
+    )
+    return written.select("seller_id", F.col("location.state").alias("shard_state"), "bucket")
+
+
 # Reference SQL (DuckDB dialect).
 def _rounded_sql(col: str, n: str = "COUNT(*)") -> str:
     s = f"SUM(CAST({col} * 10000000 AS HUGEINT))"

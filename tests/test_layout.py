@@ -57,6 +57,21 @@ def test_products_sharded(spark, data_dir):
     assert max(sizes) < 3 * (sum(sizes) / 16)
 
 
+def test_sellers_sharded(spark, odd_dir):
+    from souk.plans.documents import seller_documents
+    from souk.sources import storage
+    from souk.sources.tables import read_tables
+
+    t = read_tables(spark, odd_dir)
+    out = L.write_sellers_sharded(spark, odd_dir)
+    assert sorted(map(str, out.select("seller_id", "shard_state").collect())) == sorted(
+        map(str, t["sellers"].select("seller_id", F.col("seller_state").alias("shard_state")).collect()))
+    assert out.where(~F.col("bucket").between(0, 15)).isEmpty()
+    docs = seller_documents(t).drop("updated_at")
+    stored = storage.read_current(spark, storage.storage_root(spark), "sellers_sharded").select(docs.columns)
+    assert stored.exceptAll(docs).isEmpty() and docs.exceptAll(stored).isEmpty()
+
+
 def test_hot_month_is_written_by_several_tasks(spark, tmp_path):
     # Orders made up for the test: every one purchased in the same month.
     from souk.sources.tables import schema_of

@@ -10,6 +10,31 @@ def test_current_status_stream(spark, data_dir, duck):
 
 def test_daily_counts_stream(spark, data_dir, duck):
     assert_matches_sql(ST.stream_daily_status_counts(spark, data_dir), duck, ST.STREAM_DAILY_STATUS_COUNTS_SQL)
+    settled = f"""SELECT *, FALSE AS correction FROM ({ST.STREAM_DAILY_STATUS_COUNTS_SQL})
+                  WHERE change_date + 10 < (SELECT max(CAST(changed_at AS DATE)) FROM order_changes)"""
+    assert_matches_sql(ST.final_daily_counts(spark, data_dir), duck, settled)
+
+
+def test_days_are_final_once_and_corrected_when_late_changes_arrive(spark, tmp_path):
+    from datetime import date
+
+    from souk.sources import storage
+
+    # Counts made up for the test.
+    root, day = str(tmp_path), lambda n: date(2023, 5, n)
+    sink = ST.append_final_counts(spark, root, "d")
+    batch = lambda *rows: spark.createDataFrame(list(rows), "change_date date, order_status string, changes bigint")
+    batches = [
+        batch((day(1), "shipped", 2), (day(5), "shipped", 1)),
+        batch((day(12), "shipped", 4), (day(5), "shipped", 3)),
+        batch((day(16), None, 1), (day(1), "shipped", 3)),
+    ]
+    for number, rows in [*enumerate(batches), (2, batches[2])]:
+        sink(rows, number)
+    versions = storage.committed_versions(spark, root, "d_final_log")
+    logs = [spark.read.parquet(storage.version_path(root, "d_final_log", v)).drop("_batch").collect() for v in versions]
+    assert [sorted(tuple(r) for r in log) for log in logs] == [
+        [], [(day(1), "shipped", 2, False)], [(day(1), "shipped", 3, True), (day(5), "shipped", 3, False)], []]
 
 
 def test_stream_resumes_without_double_counting(spark, data_dir, duck, tmp_path):
