@@ -2,10 +2,11 @@ from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
+from souk.plans import conform as C
 from souk.plans import load as LD
 from souk.plans import refresh as RF
 from souk.sources import storage
-from souk.sources.tables import MODEL_TABLES
+from souk.sources.tables import MODEL_TABLES, read_tables
 
 AS_OF = datetime(2024, 4, 1, tzinfo=timezone.utc)
 
@@ -46,3 +47,13 @@ def test_refresh_cycle_is_idempotent(spark, small_dir):
         actions = {d for (s, n, d) in second if s == "sync" and n == name}
         assert actions <= {"unchanged", "kept", "duplicate", "invalid"}, (name, actions)
         assert second[("collection", name, None)] == rows[("collection", name, None)]
+
+
+def test_loaded_rows_read_like_delivered_ones(spark, odd_dir):
+    t = read_tables(spark, odd_dir)
+    loaded = {"order_items": C.accepted_rows(C.tag_order_items(t)), "shop_orders": C.accepted_rows(C.tag_shop_orders(t))}
+    back = RF.as_delivered(loaded, t)
+    assert back["order_items"].dtypes == t["order_items"].dtypes and back["shop_orders"].dtypes == t["shop_orders"].dtypes
+    assert not back["order_items"].isEmpty() and back["order_items"].exceptAll(t["order_items"]).isEmpty()
+    times = ["order_id", "order_purchase_timestamp", "order_delivered_customer_date"]
+    assert back["shop_orders"].select(times).exceptAll(t["shop_orders"].select(times)).isEmpty()
