@@ -40,6 +40,8 @@ SURROGATE = {
     "order_payments": "payment_sk",
     "order_reviews": "review_sk",
 }
+#: How often a load is tried while other loads are committed before it.
+LOADS = 5
 
 
 def _tag_simple(df: DataFrame, table: str, extra: list[tuple[str, F.Column]] = ()) -> DataFrame:
@@ -105,6 +107,24 @@ def load_model(
     merge: bool = False,
     absent: Sequence[str] = (),
     update: storage.Update | None = None,
+) -> dict[str, DataFrame]:
+    """Load the nine tables as :func:`load_once` does, and again if another load was committed meanwhile.
+
+    Two loads at the same time would give one key to different rows, so the one that ends last starts
+    over from the keys and rows of the other.
+    """
+    update = update or storage.Update(spark, root)
+    as_of = run_time(as_of)
+    for _ in range(LOADS - 1):
+        try:
+            return load_once(spark, t, as_of, update, merge, absent)
+        except storage.StaleVersionError:
+            update.read.clear()
+    return load_once(spark, t, as_of, update, merge, absent)
+
+
+def load_once(
+    spark: SparkSession, t: dict[str, DataFrame], as_of: datetime, update: storage.Update, merge: bool, absent: Sequence[str]
 ) -> dict[str, DataFrame]:
     """Conform, key and resolve the nine tables; commit the loaded tables and their quarantines together.
 
@@ -116,9 +136,8 @@ def load_model(
     rows of the same natural key as :func:`merge_loaded` says, and add to the quarantine. Without it,
     they are the whole model. ``update`` may hold more tables to commit in the same step.
     """
-    update = update or storage.Update(spark, root)
     storage.checkpoint_dir(spark)
-    stamp = F.lit(run_time(as_of)).cast("timestamp")
+    stamp = F.lit(as_of).cast("timestamp")
     loaded: dict[str, DataFrame] = {}
     known = dict(t)
     if merge:

@@ -38,6 +38,25 @@ def test_keys_survive_a_reload(spark, odd_dir):
     assert first == second
 
 
+def test_load_starts_over_after_another_load(spark, small_dir, tmp_path, monkeypatch):
+    root, commit = str(tmp_path), storage.Update.commit
+    t = read_tables(spark, small_dir, MODEL_TABLES)
+    others = {**t, "customers": t["customers"].where("customer_state = 'SP'")}
+    first = {}
+
+    def overtaken(update):
+        monkeypatch.setattr(storage.Update, "commit", commit)
+        rows = LD.load_model(spark, others, AS_OF, root)["customers"].collect()
+        first.update({r.customer_id: r.customer_sk for r in rows})
+        commit(update)
+
+    monkeypatch.setattr(storage.Update, "commit", overtaken)
+    loaded = LD.load_model(spark, t, AS_OF, root)["customers"]
+    keys = {r.customer_id: r.customer_sk for r in loaded.collect()}
+    assert first and first.items() < keys.items()
+    assert len(set(keys.values())) == len(keys)
+
+
 def test_refresh_cycle_is_idempotent(spark, small_dir):
     first = RF.full_refresh_cycle(spark, small_dir, AS_OF)
     rows = {(r.step, r.name, r.detail): r.rows for r in first.collect()}
