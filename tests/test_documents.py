@@ -65,3 +65,17 @@ def test_every_collection_is_exported(spark, small_dir):
     assert {r.collection for r in lines.select("collection").distinct().collect()} == set(D.EXPORTED)
     assert lines.select("collection", "document_key").distinct().count() == lines.count()
     assert lines.where("document NOT LIKE '{%}' OR document_key = ''").count() == 0
+
+
+def test_exports_differ_in_any_field_or_number_of_copies(spark):
+    docs = spark.createDataFrame([("a", None, [1]), ("b", "x", []), ("b", "x", [])], "id string, note string, parts array<int>")
+    assert D.differences(docs, docs.repartition(3)).isEmpty()
+    for other in (docs.distinct(), docs.fillna(""), docs.limit(0)):
+        assert not D.differences(docs, other).isEmpty() and not D.differences(other, docs).isEmpty()
+
+
+def test_comparing_exports_shuffles_digests_only(spark, capsys):
+    docs = spark.createDataFrame([("a", "long text")], "id string, note string")
+    D.differences(docs, docs).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("hashpartitioning(") == plan.count("hashpartitioning(digest") == 1
