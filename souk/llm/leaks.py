@@ -26,10 +26,12 @@ FEATURES = 1 << 14
 #: Fewest and most dimensions of the latent space, which has one for each benchmark item in between,
 #: and further ones that only make the decomposition more exact.
 DIMENSIONS, MOST_DIMENSIONS, EXTRA = 127, 255, 17
-#: Documents that the space is fitted to besides the benchmark, on average, and how often each
-#: benchmark item counts among them, so that the space tells the items apart. Items that are many
-#: count less often, down to once, since together they weigh enough.
-SAMPLE_ROWS, ITEM_WEIGHT, ITEM_ROWS = 1_000, 20, 4_000
+#: The space is fitted to all documents and the benchmark. The documents weigh as much as this many of
+#: them together, and each benchmark item as much as so many, so that the space tells the items apart.
+#: Items that are many weigh less, down to one, since together they weigh enough.
+DOCUMENTS_WEIGHT, ITEM_WEIGHT, ITEM_ROWS = 1_000, 20, 4_000
+#: Parts in which sums over all documents are added up.
+SUM_PARTS = 64
 #: A passage is two blocks of this many words; the next passage starts one block later.
 BLOCK = 8
 #: Bytes of text placed at a time with the fewest dimensions: places take some ten times the memory
@@ -104,32 +106,76 @@ def passages(
     return text[kept], (np.arange(len(text)) - first[text])[kept] * BLOCK, sums[kept]
 
 
-def document_frequencies(documents: DataFrame) -> np.ndarray:
-    """In how many of all documents each feature occurs."""
-    schema = T.StructType().add("feature", T.LongType()).add("n", T.LongType())
+def random_signs(width: int) -> tuple[np.ndarray, np.ndarray]:
+    """A random column out of ``width`` and a random sign for each feature."""
+    random = np.random.default_rng(1)
+    return random.integers(0, width, FEATURES), random.choice([-1.0, 1.0], FEATURES)
+
+
+def document_sums(documents: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """In how many of all documents each feature occurs, and which features stand together in their passages.
+
+    The second is a matrix with ``width`` columns at most. Its product with its own transpose is close to the
+    numbers of times that two features share a passage, over all documents. One pass over the texts adds up
+    these numbers times random signs, from which the matrix follows (the Nyström method).
+    """
+    schema = T.StructType().add("part", T.IntegerType()).add("total", T.BinaryType())
+    column, sign = random_signs(width)
+    # Passages are filled up with a feature of their own, which is left out in the end.
+    column, sign = np.append(column, 0), np.append(sign, 0.0)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(FEATURES, np.int64)
+        total = np.zeros((FEATURES + 1, width + 1), np.float32)
         for batch in batches:
             for part in slices(batch, "text", TEXT_BYTES):
                 words, lengths = features(strings(part, "text"))
                 for own in np.split(words, np.cumsum(lengths)[:-1]):
-                    total[own] += 1
-        found = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], names=schema.names)
-
-    rows = documents.select("text").mapInArrow(count, schema).groupBy("feature").agg(F.sum("n").alias("n")).toPandas()
-    total = np.zeros(FEATURES)
-    total[rows["feature"].to_numpy(int)] = rows["n"]
-    return total
-
-
-def latent_space(texts: DataFrame, weights: np.ndarray, dimensions: int = DIMENSIONS) -> np.ndarray:
-    """Rows for each feature: its weight times its place in the latent space of the passages in
-    ``texts``, and in the last column its squared weight.
-
-    Two passes over the passages: one finds a basis that holds the passages' main directions, the
-    other decomposes what they are within it. Both only move sums whose size is fixed.
+                    total[own, width] += 1
+                number = -(-lengths // (2 * BLOCK)) * 2 * BLOCK
+                rows = np.full(number.sum(), FEATURES)
+                ahead = np.cumsum(number) - number - (np.cumsum(lengths) - lengths)
+                rows[np.arange(len(words)) + np.repeat(ahead, lengths)] = words
+                rows = rows.reshape(-1, 2 * BLOCK)
+                pairs = rows[:, :, None] * width + column[rows][:, None, :]
+                signs = np.broadcast_to(sign[rows][:, None, :], pairs.shape)
+                sums = np.bincount(pairs.ravel(), signs.ravel(), (FEATURES + 1) * width)
+                total[:, :width] += sums.reshape(-1, width)
+        parts = np.split(total[:FEATURES], SUM_PARTS)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(range(SUM_PARTS), pa.int32()), pa.array([p.tobytes() for p in parts])], names=schema.names
+        )
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for number, total in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                totals[number] = totals.get(number, 0) + np.frombuffer(total, np.float32)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(list(totals), pa.int32()), pa.array([t.tobytes() for t in totals.values()], pa.binary())], names=schema.names
+        )
+
+    # Each task's sums have the same size however little it reads, so there are no more tasks than keep all cores busy.
+    tasks = 2 * documents.sparkSession.sparkContext.defaultParallelism
+    sums = documents.select("text").coalesce(tasks).mapInArrow(count, schema).repartition(SUM_PARTS, "part").mapInArrow(add, schema)
+    total = np.zeros((SUM_PARTS, FEATURES // SUM_PARTS, width + 1), np.float32)
+    for row in sums.collect():
+        total[row.part] = np.frombuffer(row.total, np.float32).reshape(total.shape[1:])
+    total = total.reshape(FEATURES, width + 1)
+    sketch = total[:, :width]
+    core = np.zeros((width, width))
+    np.add.at(core, column[:-1], sketch * sign[:-1, None])
+    values, vectors = np.linalg.eigh((core + core.T) / 2)
+    held = values > 1e-6 * max(values[-1], 1.0)
+    return total[:, width].astype(float), sketch @ (vectors[:, held] / np.sqrt(values[held])).astype(np.float32)
+
+
+def latent_space(texts: DataFrame, together: np.ndarray, weights: np.ndarray, dimensions: int = DIMENSIONS) -> np.ndarray:
+    """Rows for each feature: its weight times its place in the latent space of the passages in ``texts``
+    and of those that ``together`` stands for, and in the last column its squared weight.
+
+    Two passes over the passages in ``texts``: one finds a basis that holds the passages' main directions,
+    the other decomposes what they are within it. Both only move sums whose size is fixed. ``together`` is a
+    matrix as from :func:`document_sums`.
     """
     width = dimensions + EXTRA
     schema = T.StructType().add("part", T.IntegerType()).add("total", T.BinaryType())
@@ -164,9 +210,12 @@ def latent_space(texts: DataFrame, weights: np.ndarray, dimensions: int = DIMENS
 
     scale = weights[:, None].astype(np.float32)
     start = np.random.default_rng(0).standard_normal((FEATURES, width)).astype(np.float32) * scale
+    together = together * scale
     spread = np.reshape(summed(lambda words, lengths: back(words, lengths, start)), (FEATURES, width))
+    spread = spread + together @ (together.T @ start)
     basis = np.linalg.qr(spread)[0].astype(np.float32)
     inner = np.reshape(summed(lambda words, lengths: within(words, lengths, basis * scale)), (width, width))
+    inner = inner + (basis.T @ together) @ (together.T @ basis)
     values, vectors = np.linalg.eigh(inner)
     main = vectors[:, np.argsort(-values)[:dimensions]]
     return np.hstack([basis @ main * scale, scale * scale]).astype(np.float32)
@@ -304,14 +353,14 @@ def find_leaks(
     docs = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None).cast("string")
     rows = [tuple(r) for r in benchmark.select("item_id", F.coalesce("text", F.lit("")), answer).collect()]
-    frequency = document_frequencies(docs)
+    dimensions = min(max(len(rows), DIMENSIONS), MOST_DIMENSIONS)
+    frequency, together = document_sums(docs, dimensions + EXTRA)
     total = docs.count()
     weights = np.log((1 + total) / (1 + frequency)) + 0.1
-    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(total // SAMPLE_ROWS, 1))) == 0).select("text")
     times = min(max(ITEM_ROWS // max(len(rows), 1), 1), ITEM_WEIGHT)
     repeated = benchmark.select("text", F.explode(F.sequence(F.lit(1), F.lit(times)))).select("text")
-    dimensions = min(max(len(rows), DIMENSIONS), MOST_DIMENSIONS)
-    space = latent_space(sample.unionByName(repeated).repartition(6), weights, dimensions)
+    together *= np.float32(np.sqrt(DOCUMENTS_WEIGHT / max(total, DOCUMENTS_WEIGHT)))
+    space = latent_space(repeated.repartition(6), together, weights, dimensions)
     shared = spark.sparkContext.broadcast((space, Items.read(rows, space, frequency)))
     schema = T.StructType().add("doc_id", T.LongType()).add("item_id", T.LongType()).add("found_share", T.DoubleType())
 

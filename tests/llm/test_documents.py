@@ -173,3 +173,14 @@ def test_empty_tables(spark, docs):
     none = docs.where("doc_id = -1")
     assert similar.similar_groups(none).count() == 0
     assert repeats.remove_repeats(none).count() == 0
+
+
+def test_latent_space_knows_all_documents(spark):
+    texts = ["red green", "green blue blue", "black"]
+    documents = spark.range(3000).select(F.element_at(F.array(*map(F.lit, texts)), (F.col("id") % 3 + 1).cast("int")).alias("text"))
+    frequency, together = leaks.document_sums(documents, 144)
+    red, green, blue, black = leaks.features(["red green blue black"])[0]
+    assert frequency[[red, green, blue, black]].tolist() == [1000, 2000, 1000, 1000] and frequency.sum() == 5000
+    shared = together @ together.T[:, [red, green, blue, black]]
+    want = [[1000, 1000, 0, 0], [1000, 2000, 2000, 0], [0, 2000, 4000, 0], [0, 0, 0, 1000]]
+    assert abs(shared[[red, green, blue, black]] - want).max() < 1
