@@ -128,7 +128,7 @@ def load_once(
 ) -> dict[str, DataFrame]:
     """Conform, key and resolve the nine tables; commit the loaded tables and their quarantines together.
 
-    Tables load parents first. Each table's tagged and resolved rows are checkpointed once, so its
+    Tables load parents first. Each table's tagged and resolved rows are staged once, so its
     loaded rows, its quarantine and its keys come from one computation, and children resolve against
     the parents' written files instead of recomputing them.
 
@@ -136,7 +136,6 @@ def load_once(
     rows of the same natural key as :func:`merge_loaded` says, and add to the quarantine. Without it,
     they are the whole model. ``update`` may hold more tables to commit in the same step.
     """
-    storage.checkpoint_dir(spark)
     stamp = F.lit(as_of).cast("timestamp")
     loaded: dict[str, DataFrame] = {}
     known = dict(t)
@@ -147,7 +146,7 @@ def load_once(
                 known[parent] = t[parent].select(key).unionByName(current.select(key))
 
     def finish(name: str, df: DataFrame) -> None:
-        staged = df.checkpoint(eager=True)
+        staged = storage.staged(df)
         rejected = staged.where(F.size("reject_reasons") > 0)
         table = _with_keys(update, name, staged.where(F.size("reject_reasons") == 0)).drop("reject_reasons")
         before = update.current(name) if merge else None
@@ -230,9 +229,8 @@ def csv_deliveries(spark: SparkSession, base_path: str, update: storage.Update)
     rejected = F.exists("bad_columns", lambda c: ~is_time(c))
     # Written by table, so that each table's load reads its own records only.
     written = update.write("csv_records", records.withColumn("rejected", rejected), ["table_name"])
-    storage.checkpoint_dir(spark)
     # A load reads its rows several times; they are converted once.
-    return written, {n: exports.delivered_rows(written.where(~F.col("rejected")), n).checkpoint() for n in MODEL_TABLES}
+    return written, {n: storage.staged(exports.delivered_rows(written.where(~F.col("rejected")), n)) for n in MODEL_TABLES}
 
 
 def load_from_csv(spark: SparkSession, base_path: str, as_of: datetime | None = None, root: str | None = None) -> DataFrame:

@@ -24,10 +24,9 @@ CHECKS = {
 
 def load_order_rows(spark: SparkSession, t: dict[str, DataFrame], root: str) -> None:
     """Load the items, payments and reviews that pass their rules; the others go to each table's quarantine."""
-    storage.checkpoint_dir(spark)
     update = storage.Update(spark, root)
     for name, check in CHECKS.items():
-        judged = check(t).checkpoint()
+        judged = storage.staged(check(t))
         update.write(name, C.accepted_rows(judged))
         update.write(f"{name}_quarantine", C.rejected_rows(judged))
     update.commit()
@@ -41,7 +40,6 @@ def retry_quarantined_rows(spark: SparkSession, parents: dict[str, DataFrame], r
     with their current reasons. One row for each table and order ID in quarantine, NULL included: its
     quarantined rows and how many of them were loaded. Trying again without new parents loads nothing.
     """
-    storage.checkpoint_dir(spark)
     update = storage.Update(spark, root)
     reports = []
     for name, check in CHECKS.items():
@@ -49,7 +47,7 @@ def retry_quarantined_rows(spark: SparkSession, parents: dict[str, DataFrame], r
         if loaded is None or held is None:
             raise ValueError(f"{name} was never loaded under {root}")
         beside = loaded.join(held.select("order_id").distinct(), "order_id", "left_semi").select(loaded.columns)
-        judged = check({**parents, name: held.select(loaded.columns).unionByName(beside)}).checkpoint()
+        judged = storage.staged(check({**parents, name: held.select(loaded.columns).unionByName(beside)}))
         added = update.write(f"{name}_retried", C.accepted_rows(judged).exceptAll(beside))
         if not added.isEmpty():
             update.write(name, loaded.unionByName(added))
