@@ -36,7 +36,9 @@ SUM_PARTS = 64
 BLOCK = 8
 #: Bytes of text placed at a time with the fewest dimensions: places take some ten times the memory
 #: of their text.
-TEXT_BYTES = 1_500_000
+TEXT_BYTES = 500_000
+#: Passages whose words are paired at a time.
+PAIRED = 512
 #: Cosine from which a passage is checked against an item.
 NEAR = 0.3
 #: Share of its length that each passage of an item keeps in the space, or else the item is searched by
@@ -46,7 +48,7 @@ HELD = 0.7
 #: Of an item's rarest words, how many must stand close together before they are checked.
 MET = 3
 #: Cosines computed at a time.
-COSINES = 4_000_000
+COSINES = 1_000_000
 #: Shares of an item's words found in order: enough alone, and enough with the answer.
 COPIED, PARAPHRASED = 0.75, 0.6
 
@@ -89,18 +91,22 @@ def passages(
     blocks = -(-lengths // BLOCK)
     first = np.cumsum(blocks) - blocks
     text = np.repeat(np.arange(len(lengths)), blocks)
-    # Texts are filled up to whole blocks with a feature whose row is all zeros.
+    # Texts are filled up to whole blocks with a feature of their own, which adds nothing.
     rows = np.full(len(text) * BLOCK, FEATURES)
     ahead = np.repeat(first * BLOCK - (np.cumsum(lengths) - lengths), lengths)
     rows[np.arange(len(ahead)) + ahead] = found
-    space = np.vstack([space, np.zeros_like(space[:1])])
     sums = np.zeros((len(text), space.shape[1]), np.float32)
     for i in range(0, len(text), 2048):
         part = rows[i * BLOCK : (i + 2048) * BLOCK].reshape(-1, BLOCK)
         for column in part.T:
-            sums[i : i + 2048] += space[column]
+            placed = space[np.minimum(column, FEATURES - 1)]
+            placed[column == FEATURES] = 0
+            sums[i : i + 2048] += placed
     follows = text[1:] == text[:-1]
-    sums[:-1][follows] += sums[1:][follows]
+    # Each block takes the next one's sum before that one takes its own next.
+    for i in range(0, len(follows), 2048):
+        part = follows[i : i + 2048]
+        sums[i : i + len(part)] += sums[i + 1 : i + 1 + len(part)] * part[:, None]
     # The last block is a passage only where it is the whole text.
     kept = np.append(follows, True)[: len(text)] | (blocks[text] == 1)
     return text[kept], (np.arange(len(text)) - first[text])[kept] * BLOCK, sums[kept]
@@ -112,6 +118,24 @@ def random_signs(width: int) -> tuple[np.ndarray, np.ndarray]:
     return random.integers(0, width, FEATURES), random.choice([-1.0, 1.0], FEATURES)
 
 
+def add_pairs(total: np.ndarray, words: np.ndarray, lengths: np.ndarray, column: np.ndarray, sign: np.ndarray) -> None:
+    """Add to ``total``, for each two words of a passage, the second one's sign in the first one's row and the second one's column.
+
+    ``words`` and ``lengths`` are the texts' features and numbers of words. ``total`` holds its rows one after the
+    other. Few passages are paired at a time, since their pairs take far more memory than their text.
+    """
+    width = len(total) // (FEATURES + 1)
+    number = -(-lengths // (2 * BLOCK)) * 2 * BLOCK
+    rows = np.full(number.sum(), FEATURES)
+    ahead = np.cumsum(number) - number - (np.cumsum(lengths) - lengths)
+    rows[np.arange(len(words)) + np.repeat(ahead, lengths)] = words
+    rows = rows.reshape(-1, 2 * BLOCK)
+    for i in range(0, len(rows), PAIRED):
+        part = rows[i : i + PAIRED]
+        pairs = part[:, :, None] * width + column[part][:, None, :]
+        np.add.at(total, pairs.ravel(), np.broadcast_to(sign[part][:, None, :], pairs.shape).ravel())
+
+
 def document_sums(documents: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
     """In how many of all documents each feature occurs, and which features stand together in their passages.
 
@@ -125,22 +149,15 @@ def document_sums(documents: DataFrame, width: int) -> tuple[np.ndarray, np.ndar
     column, sign = np.append(column, 0), np.append(sign, 0.0)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((FEATURES + 1, width + 1), np.float32)
+        frequency, total = np.zeros(FEATURES), np.zeros((FEATURES + 1) * width)
         for batch in batches:
             for part in slices(batch, "text", TEXT_BYTES):
                 words, lengths = features(strings(part, "text"))
                 for own in np.split(words, np.cumsum(lengths)[:-1]):
-                    total[own, width] += 1
-                number = -(-lengths // (2 * BLOCK)) * 2 * BLOCK
-                rows = np.full(number.sum(), FEATURES)
-                ahead = np.cumsum(number) - number - (np.cumsum(lengths) - lengths)
-                rows[np.arange(len(words)) + np.repeat(ahead, lengths)] = words
-                rows = rows.reshape(-1, 2 * BLOCK)
-                pairs = rows[:, :, None] * width + column[rows][:, None, :]
-                signs = np.broadcast_to(sign[rows][:, None, :], pairs.shape)
-                sums = np.bincount(pairs.ravel(), signs.ravel(), (FEATURES + 1) * width)
-                total[:, :width] += sums.reshape(-1, width)
-        parts = np.split(total[:FEATURES], SUM_PARTS)
+                    frequency[own] += 1
+                add_pairs(total, words, lengths, column, sign)
+        rows = np.column_stack([total.reshape(-1, width)[:FEATURES], frequency]).astype(np.float32)
+        parts = np.split(rows, SUM_PARTS)
         yield pa.RecordBatch.from_arrays(
             [pa.array(range(SUM_PARTS), pa.int32()), pa.array([p.tobytes() for p in parts])], names=schema.names
         )

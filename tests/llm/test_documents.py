@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -184,3 +185,20 @@ def test_latent_space_knows_all_documents(spark):
     shared = together @ together.T[:, [red, green, blue, black]]
     want = [[1000, 1000, 0, 0], [1000, 2000, 2000, 0], [0, 2000, 4000, 0], [0, 0, 0, 1000]]
     assert abs(shared[[red, green, blue, black]] - want).max() < 1
+
+
+def test_a_slice_of_text_takes_little_memory():
+    """Workers hold memory of earlier work, so little is left for the search."""
+    rng = random.Random(7)
+    made_up = [" ".join(f"w{rng.randrange(900)}" for _ in range(200)) for _ in range(leaks.TEXT_BYTES // 900)]
+    words, lengths = leaks.features(made_up)
+    column, sign = (np.append(x, 0) for x in leaks.random_signs(144))
+    total = np.zeros((leaks.FEATURES + 1) * 144)
+    space = np.ones((leaks.FEATURES, 128), np.float32)
+    tracemalloc.start()
+    leaks.add_pairs(total, words, lengths, column, sign)
+    placed = leaks.passages(words, lengths, space)[2]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (placed[:24] == 16).all() and (placed[24:48] == 16).all()
+    assert peak < 30_000_000
