@@ -1,6 +1,7 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import functions as F
 
 from souk.sources import storage
 
@@ -32,3 +33,15 @@ def test_updates_of_a_changed_table_are_refused(spark, tmp_path):
     with pytest.raises(storage.StaleVersionError, match="numbers"):
         second.commit()
     assert storage.read_current(spark, root, "numbers").count() == 6
+
+
+def test_versions_and_staged_rows_take_little_space(spark, tmp_path):
+    rows = spark.range(20_000).select(F.sha2(F.col("id").cast("string"), 256).alias("id"))
+    rows.coalesce(1).write.parquet(f"{tmp_path}/plain")
+    version = storage.write_version(rows.coalesce(1), str(tmp_path), "rows")
+    sizes = []
+    written = spark.read.parquet(storage.version_path(str(tmp_path), "rows", version))
+    for files in spark.read.parquet(f"{tmp_path}/plain"), written, storage.staged(rows.coalesce(1)):
+        assert files.select("id").exceptAll(rows).isEmpty()
+        sizes.append(files.select("_metadata.file_size").first()[0])
+    assert max(sizes[1:]) < 0.7 * sizes[0]
