@@ -50,15 +50,18 @@ def _tag_simple(df: DataFrame, table: str, extra: list[tuple[str, F.Column]] = (
 
 
 def _with_keys(update: storage.Update, table: str, accepted: DataFrame) -> DataFrame:
-    """Attach the table's stable surrogate key to accepted rows, extending the persisted key table.
+    """Attach the table's stable surrogate key to accepted rows, extending the persisted key table by new ones.
 
     The extended key table becomes current in the same commit as the loaded table, and only if no
-    other job has extended it meanwhile, so that no assigned key is lost.
+    other job has extended it meanwhile, so that no assigned key is lost. Where all rows have keys
+    already, the key table stays as it is, and other loads may go on extending it.
     """
     nk = composite_key([F.col(c) for c in model.NATURAL_KEYS[table]])
     accepted = accepted.withColumn(KEY_TEXT, nk)
     name = key_table(table)
-    keys = update.write(name, assign_surrogate_keys(accepted, KEY_TEXT, SURROGATE[table], update.current(name)))
+    keys = update.current(name)
+    if keys is None or not accepted.where(nk.isNotNull()).join(keys, KEY_TEXT, "left_anti").isEmpty():
+        keys = update.write(name, assign_surrogate_keys(accepted, KEY_TEXT, SURROGATE[table], keys))
     return accepted.join(keys, KEY_TEXT).drop(KEY_TEXT)
 
 
@@ -115,11 +118,13 @@ def load_model(
     """
     update = update or storage.Update(spark, root)
     as_of = run_time(as_of)
+    written = dict(update.written)
     for _ in range(LOADS - 1):
         try:
             return load_once(spark, t, as_of, update, merge, absent)
         except storage.StaleVersionError:
             update.read.clear()
+            update.written = dict(written)
     return load_once(spark, t, as_of, update, merge, absent)
 
 

@@ -57,6 +57,21 @@ def test_load_starts_over_after_another_load(spark, small_dir, tmp_path, monkeyp
     assert len(set(keys.values())) == len(keys)
 
 
+def test_load_ends_while_others_keep_loading(spark, small_dir, tmp_path, monkeypatch):
+    root, commit = str(tmp_path), storage.Update.commit
+    t = read_tables(spark, small_dir, MODEL_TABLES)
+    first = LD.load_model(spark, t, AS_OF, root)["customers"]
+
+    def overtaken(update):
+        keys = storage.read_current(spark, root, "keys_customers")
+        storage.publish(spark, keys, "keys_customers", root=root)
+        commit(update)
+
+    monkeypatch.setattr(storage.Update, "commit", overtaken)
+    again = LD.load_model(spark, t, AS_OF, root)["customers"]
+    assert again.count() == first.count() > 0 and again.exceptAll(first).isEmpty()
+
+
 def test_refresh_cycle_is_idempotent(spark, small_dir):
     first = RF.full_refresh_cycle(spark, small_dir, AS_OF)
     rows = {(r.step, r.name, r.detail): r.rows for r in first.collect()}
