@@ -37,6 +37,8 @@ BLOCK = 8
 #: Bytes of text placed at a time with the fewest dimensions: places take some ten times the memory
 #: of their text.
 TEXT_BYTES = 500_000
+#: Rows of a matrix with a row for each feature that are computed with at a time.
+ROWS = 1 << 10
 #: Passages whose words are paired at a time.
 PAIRED = 512
 #: Cosine from which a passage is checked against an item.
@@ -180,12 +182,29 @@ def document_sums(documents: DataFrame, width: int) -> tuple[np.ndarray, np.ndar
     total = total.reshape(FEATURES, width + 1)
     sketch = total[:, :width]
     core = np.zeros((width, width))
-    np.add.at(core, column[:-1], sketch * sign[:-1, None])
+    for i in range(0, FEATURES, ROWS):
+        np.add.at(core, column[:-1][i : i + ROWS], sketch[i : i + ROWS] * sign[:-1][i : i + ROWS, None])
     values, vectors = np.linalg.eigh((core + core.T) / 2)
     held = values > 1e-6 * max(values[-1], 1.0)
     return total[:, width].astype(float), sketch @ (vectors[:, held] / np.sqrt(values[held])).astype(np.float32)
 
 
+def orthonormal(matrix: np.ndarray) -> np.ndarray:
+    """An orthonormal basis of the columns of ``matrix``, which is overwritten with it.
+
+    Some rows at a time are decomposed, then what is left of all of them. Decomposing the whole matrix takes
+    several copies of it in double precision.
+    """
+    width, left = matrix.shape[1], []
+    for i in range(0, len(matrix), ROWS):
+        matrix[i : i + ROWS], rest = np.linalg.qr(matrix[i : i + ROWS])
+        left.append(rest)
+    turned = np.linalg.qr(np.concatenate(left))[0]
+    for i in range(0, len(matrix), ROWS):
+        matrix[i : i + ROWS] = matrix[i : i + ROWS] @ turned[i // ROWS * width :][:width]
+    return matrix
+
+
 def latent_space(texts: DataFrame, together: np.ndarray, weights: np.ndarray, dimensions: int = DIMENSIONS) -> np.ndarray:
     """Rows for each feature: its weight times its place in the latent space of the passages in ``texts``
     and of those that ``together`` stands for, and in the last column its squared weight.
@@ -226,11 +245,12 @@ def latent_space(texts: DataFrame, together: np.ndarray, weights: np.ndarray, di
         return placed.T @ placed
 
     scale = weights[:, None].astype(np.float32)
-    start = np.random.default_rng(0).standard_normal((FEATURES, width)).astype(np.float32) * scale
+    random = np.random.default_rng(0)
+    start = np.concatenate([random.standard_normal((ROWS, width)).astype(np.float32) for _ in range(FEATURES // ROWS)])
+    start *= scale
     together = together * scale
     spread = np.reshape(summed(lambda words, lengths: back(words, lengths, start)), (FEATURES, width))
-    spread = spread + together @ (together.T @ start)
-    basis = np.linalg.qr(spread)[0].astype(np.float32)
+    basis = orthonormal(spread + together @ (together.T @ start))
     inner = np.reshape(summed(lambda words, lengths: within(words, lengths, basis * scale)), (width, width))
     inner = inner + (basis.T @ together) @ (together.T @ basis)
     values, vectors = np.linalg.eigh(inner)

@@ -187,6 +187,19 @@ def test_latent_space_knows_all_documents(spark):
     assert abs(shared[[red, green, blue, black]] - want).max() < 1
 
 
+def test_a_basis_takes_little_more_memory_than_its_matrix():
+    """The latent space is decomposed in one place, beside all that Spark keeps there."""
+    made_up = np.random.default_rng(3).standard_normal((leaks.FEATURES, 144)).astype(np.float32)
+    matrix = made_up.copy()
+    tracemalloc.start()
+    basis = leaks.orthonormal(matrix)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert abs(basis.T @ basis - np.eye(144)).max() < 1e-4
+    assert abs(basis @ (basis.T @ made_up) - made_up).max() < 1e-3
+    assert peak < 2 * made_up.nbytes
+
+
 def test_a_slice_of_text_takes_little_memory():
     """Workers hold memory of earlier work, so little is left for the search."""
     rng = random.Random(7)
